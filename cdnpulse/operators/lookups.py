@@ -34,17 +34,25 @@ def host_labels(host: Column) -> Column:
         F.split(trimmed, r"\."))
 
 
-def wildcard_candidate(labels: Column, n: int) -> Column:
-    """The wildcard tried at suffix length ``n`` for a host, or null when the
-    host does not try it.  Suffix lengths run from min(2, L) to L for L
-    labels, so length 1 is tried only by single-label hosts."""
+def host_candidates(host: Column, depth: int) -> Column:
+    """Registry keys tried for a host, in order of preference: the host
+    itself, then '*.' + its last n labels for n from min(2, L) to L (L labels,
+    trailing empty labels dropped), so the broadest wildcard comes first.
+    Wildcards deeper than ``depth`` labels cannot match and are left out;
+    missing candidates are null."""
+    labels = host_labels(host)
     size = F.size(labels)
-    joined = F.concat(F.lit("*."), F.array_join(F.slice(labels, size - n + 1, n), "."))
-    if n == 0:
-        return F.when(size == 0, F.lit("*."))
-    if n == 1:
-        return F.when(size == 1, joined)
-    return F.when(size >= n, joined)
+    cands = [host]
+    for n in range(0, depth + 1):
+        joined = F.concat(F.lit("*."), F.array_join(F.slice(labels, -n, n), ".")) if n else F.lit("*.")
+        if n == 0:
+            tried = size == 0
+        elif n == 1:
+            tried = size == 1
+        else:
+            tried = size >= n
+        cands.append(F.when(tried, joined))
+    return F.array(*cands)
 
 
 def registry_depth(registry: DataFrame) -> int:
@@ -63,26 +71,23 @@ def attribute_hosts(df: DataFrame, registry: DataFrame, host_col: str = "host")
     pipelined with the scan and never shuffles the requests.  A registry
     beyond the broadcast bound is joined the same way with shuffles.
     """
-    reg = registry.select("pattern", "service_id", "agent_id", "user_id", "rate")
-    depth = registry_depth(reg)
+    reg = registry.select(
+        "pattern", F.struct("pattern", "service_id", "agent_id", "user_id", "rate").alias("_owner"))
+    depth = registry_depth(registry)
     reg = sized_broadcast(reg, MAX_BROADCAST_REGISTRY)
-    labels = host_labels(F.col(host_col))
-    candidates = [F.col(host_col)] + [wildcard_candidate(labels, n)
-                                      for n in range(0, max(depth, 1) + 1)]
-    out = df
-    hits = []
-    for i, cand in enumerate(candidates):
-        key = f"_cand{i}"
-        side = reg.select(F.col("pattern").alias(key),
-                          F.struct("pattern", "service_id", "agent_id", "user_id",
-                                   "rate").alias(f"_hit{i}"))
-        out = out.withColumn(key, cand).join(side, key, "left").drop(key)
-        hits.append(F.col(f"_hit{i}"))
-    hit = F.coalesce(*hits)
+    out = df.withColumn("_cands", host_candidates(F.col(host_col), max(depth, 1)))
+    n_cands = max(depth, 1) + 2
+    for i in range(n_cands):
+        side = reg.select(F.col("pattern").alias(f"_key{i}"), F.col("_owner").alias(f"_hit{i}"))
+        out = out.join(side, F.element_at(out["_cands"], i + 1) == side[f"_key{i}"], "left")
+        out = out.drop(f"_key{i}")
+    out = out.select(*df.columns, F.coalesce(*[F.col(f"_hit{i}") for i in range(n_cands)])
+                     .alias("_hit"))
+    hit = F.col("_hit")
     registered = hit.isNotNull()
     pattern = hit.getField("pattern")
     domain = F.when(pattern.startswith("."), F.concat(F.lit("*"), pattern)).otherwise(pattern)
-    out = out.select(
+    return out.select(
         *df.columns,
         F.when(registered, domain).otherwise(F.col(host_col)).alias("domain"),
         registered.alias("registered"),
@@ -91,7 +96,6 @@ def attribute_hosts(df: DataFrame, registry: DataFrame, host_col: str = "host")
         F.coalesce(hit.getField("user_id"), F.lit(0)).alias("user_id"),
         F.coalesce(hit.getField("rate"), F.lit(1).cast("decimal(9,6)"))
         .cast("decimal(9,6)").alias("rate"))
-    return out
 
 
 def resolve_domains(hosts: DataFrame, registry: DataFrame) -> DataFrame:

@@ -8,11 +8,13 @@ Layout of a line (runs of spaces separate tokens, tabs do not)::
 Parsing is deliberately loose: status, size and time are captured as text
 and validated afterwards, so the validation step can say what was wrong.
 
-Each pattern runs once per line: ``regexp_replace`` rewrites a matching line
-into its captured groups joined by a separator and ``split`` cuts them
-apart, instead of one regular-expression pass per field.  A line that
-already contains the separator takes the slower per-group extraction path,
-so the result is exact for every input.
+Each line is matched by two regular expressions, each run once: the head
+pattern (request, status, size, the two quoted fields) and the tail pattern
+(cache field, upload size, timings, node).  ``regexp_replace`` rewrites a
+matching text into its captured groups joined by '\\n', which a line cannot
+contain, and ``split`` cuts them apart; a non-matching text comes back
+unchanged as one part.  A text that does hold '\\n' (a message value, say) is
+escaped first, so the result is exact for every input.
 """
 
 from __future__ import annotations
@@ -20,13 +22,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Request head: client, date, time, method, scheme, host, url, status, size
-# and the rest of the line after the size (absent when the line ends there).
+# Request head: client, date, time, method, scheme, host, url, status, size,
+# then the rest of the line after the size (absent when the line ends there)
+# with, inside it, the first two quoted fields and the text after them.
 HEAD_PATTERN = (
     r'(?s)^([^ ]+) +[^ ]+ +[^ ]+ +([^ ]+) +([^ ]+) +"([^ ]+) +([^/ ]*)/+([^/ ]+)/+'
-    r'([^ ]*) +[^"]*" +([^ ]+) +([^ ]+)( .*)?$')
+    r'([^ ]*) +[^"]*" +([^ ]+) +([^ ]+)'
+    r'( [^"]*(?:"([^"]*)"(?:[^"]*"([^"]*)"(.*))?)?.*)?$')
 HEAD_FIELDS = ("client_ip", "date_text", "time_text", "method", "scheme", "host",
-               "url", "status_text", "size_text", "rest")
+               "url", "status_text", "size_text", "rest", "referrer", "user_agent",
+               "after_quotes")
 
 # After the two quoted fields: cache token (status before ':'), upload size,
 # two timing tokens, and the last remaining token as the edge node.
@@ -34,24 +39,32 @@ TAIL_PATTERN = (
     r'(?s)^ +([^ :]*)[^ ]*(?: +([^ ]+))?(?: +([^ ]+))?(?: +([^ ]+))?(?:.* ([^ ]+))?.*$')
 TAIL_FIELDS = ("cache_status", "upload_text", "t_down", "t_origin", "node_ip")
 
-_SEP = "\u0001"
-
 PARSED_COLUMNS = (
     "client_ip", "ts", "day", "method", "scheme", "host", "url", "status",
     "raw_bytes", "has_rest", "referrer", "user_agent", "cache_status",
     "upload_bytes", "t_down", "t_origin", "node_ip")
 
+_NL = "\n"
+# Escape for texts holding '\n': '\u0001' -> '\u0001b', then '\n' -> '\u0001a'.
+# None of the three characters is special to the patterns above, so group
+# boundaries are unchanged; each group is unescaped in reverse order.
+_ESC = "\u0001"
+
+
+def _split_groups(text: Column, pattern: str, n: int) -> Column:
+    template = _NL.join(f"${i}" for i in range(1, n + 1))
+    parts = F.split(F.regexp_replace(text, pattern, template), _NL, n)
+    return F.when(F.size(parts) == n, parts)
+
 
 def _groups(text: Column, pattern: str, n: int) -> Column:
     """Array of the ``n`` groups of ``pattern`` in ``text`` (non-participating
     groups are ''), or null when the pattern does not match."""
-    template = _SEP.join(f"${i}" for i in range(1, n + 1))
-    # Without the separator in the text, a match yields exactly n parts and
-    # a non-match returns the text unchanged (one part): one regex pass.
-    fast = F.split(F.regexp_replace(text, pattern, template), _SEP, n)
-    slow = F.array(*[F.regexp_extract(text, pattern, i) for i in range(1, n + 1)])
-    return (F.when(F.instr(text, _SEP) == 0, F.when(F.size(fast) == n, fast))
-            .otherwise(F.when(text.rlike(pattern), slow)))
+    escaped = F.regexp_replace(F.regexp_replace(text, _ESC, _ESC + "b"), _NL, _ESC + "a")
+    unescaped = F.transform(
+        _split_groups(escaped, pattern, n),
+        lambda g: F.regexp_replace(F.regexp_replace(g, _ESC + "a", _NL), _ESC + "b", _ESC))
+    return F.when(F.instr(text, _NL) == 0, _split_groups(text, pattern, n)).otherwise(unescaped)
 
 
 def strip_one_cr(value: Column) -> Column:
@@ -61,14 +74,12 @@ def strip_one_cr(value: Column) -> Column:
 
 def _timestamp(date_text: Column, time_text: Column) -> Column:
     """Wall-clock time to the second; null unless a real calendar time."""
-    d = F.split(date_text, "-")
-    t = F.split(time_text, ":")
-    shaped = date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & time_text.rlike(
-        r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    shaped = F.concat_ws(" ", date_text, time_text).rlike(
+        r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
     return F.when(shaped, F.try_make_timestamp_ntz(
-        F.element_at(d, 1).cast("int"), F.element_at(d, 2).cast("int"),
-        F.element_at(d, 3).cast("int"), F.element_at(t, 1).cast("int"),
-        F.element_at(t, 2).cast("int"), F.element_at(t, 3).cast("int")))
+        F.substring(date_text, 1, 4).cast("int"), F.substring(date_text, 6, 2).cast("int"),
+        F.substring(date_text, 9, 2).cast("int"), F.substring(time_text, 1, 2).cast("int"),
+        F.substring(time_text, 4, 2).cast("int"), F.substring(time_text, 7, 2).cast("int")))
 
 
 def _number(text: Column) -> Column:
@@ -81,29 +92,24 @@ def with_parsed(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """All lines with the parsed fields as columns (null when unparsable),
     ``parsed`` telling which, and ``raw_line`` = the untouched line.
 
-    The work is staged in successive projections that name their
-    intermediate results, so each pattern appears once in the plan.
+    The work is staged in projections that name their intermediate results,
+    so each pattern is evaluated once per line.
     """
     keep = [c for c in lines.columns if c != value_col]
     c = F.col
     df = lines.select(*keep, c(value_col).alias("raw_line"),
-                      strip_one_cr(c(value_col)).alias("_line"))
-    df = df.withColumn("_head", _groups(c("_line"), HEAD_PATTERN, len(HEAD_FIELDS)))
+                      _groups(strip_one_cr(c(value_col)), HEAD_PATTERN,
+                              len(HEAD_FIELDS)).alias("_head"))
     df = df.select(*keep, "raw_line", c("_head").isNotNull().alias("parsed"),
                    *[F.element_at("_head", i + 1).alias(f"_h_{name}")
                      for i, name in enumerate(HEAD_FIELDS)])
-    rest = c("_h_rest")
-    df = df.withColumns({
-        "_referrer": F.regexp_extract(rest, r'^[^"]*"([^"]*)"', 1),
-        "_agent": F.regexp_extract(rest, r'^[^"]*"[^"]*"[^"]*"([^"]*)"', 1),
-        "_after": F.regexp_extract(rest, r'(?s)^[^"]*"[^"]*"[^"]*"[^"]*"(.*)$', 1),
-    })
-    df = df.withColumn("_tail", _groups(c("_after"), TAIL_PATTERN, len(TAIL_FIELDS)))
-    df = df.withColumns({f"_t_{name}": F.coalesce(F.element_at("_tail", i + 1), F.lit(""))
-                         for i, name in enumerate(TAIL_FIELDS)})
-    df = df.withColumn("_ts", _timestamp(c("_h_date_text"), c("_h_time_text")))
+    df = df.withColumn("_tail", _groups(c("_h_after_quotes"), TAIL_PATTERN, len(TAIL_FIELDS)))
+    df = df.select(*keep, "raw_line", "parsed", *[f"_h_{n}" for n in HEAD_FIELDS],
+                   *[F.coalesce(F.element_at("_tail", i + 1), F.lit("")).alias(f"_t_{name}")
+                     for i, name in enumerate(TAIL_FIELDS)])
     upload = c("_t_upload_text")
-    parsed = c("parsed")
+    ts = _timestamp(c("_h_date_text"), c("_h_time_text"))
+    df = df.withColumn("_ts", ts)
     fields = {
         "client_ip": c("_h_client_ip"),
         "ts": c("_ts"),
@@ -115,9 +121,9 @@ def with_parsed(lines: DataFrame, value_col: str = "value") -> DataFrame:
         "status": F.when(c("_h_status_text").rlike("^[0-9]+$"),
                          c("_h_status_text").try_cast("int")),
         "raw_bytes": _number(c("_h_size_text")),
-        "has_rest": rest != "",
-        "referrer": c("_referrer"),
-        "user_agent": c("_agent"),
+        "has_rest": c("_h_rest") != "",
+        "referrer": c("_h_referrer"),
+        "user_agent": c("_h_user_agent"),
         "cache_status": c("_t_cache_status"),
         "upload_bytes": F.when(upload.isin("", "-"), F.lit(0)).otherwise(
             _number(upload)).cast("decimal(20,3)"),
@@ -125,8 +131,7 @@ def with_parsed(lines: DataFrame, value_col: str = "value") -> DataFrame:
         "t_origin": c("_t_t_origin"),
         "node_ip": c("_t_node_ip"),
     }
-    return df.select(*keep, *[F.when(parsed, e).alias(n) for n, e in fields.items()],
-                     parsed, "raw_line")
+    return df.select(*keep, *[e.alias(n) for n, e in fields.items()], "parsed", "raw_line")
 
 
 def parse_logs(lines: DataFrame, value_col: str = "value") -> DataFrame:

@@ -124,8 +124,8 @@ judged AS (
 acc0 AS (
   SELECT j.*, n.node_ip IS NOT NULL AS domestic,
     CASE WHEN regexp_matches(j.client_ip, '^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$')
-              AND list_bool_and(list_transform(string_split(j.client_ip, '.'), x -> CAST(x AS BIGINT) <= 255))
-         THEN list_reduce(list_transform(string_split(j.client_ip, '.'), x -> CAST(x AS BIGINT)), (a, b) -> a * 256 + b)
+              AND list_bool_and(list_transform(string_split(j.client_ip, '.'), lambda x: CAST(x AS BIGINT) <= 255))
+         THEN list_reduce(list_transform(string_split(j.client_ip, '.'), lambda x: CAST(x AS BIGINT)), lambda a, b: a * 256 + b)
     END AS ip_num,
     regexp_extract(regexp_extract(j.url, '^[^?#]*', 0), '(?s)^.+[.]([^.]*)$', 1) AS ext
   FROM judged j LEFT JOIN domestic_nodes n ON j.node_ip = n.node_ip
