@@ -97,10 +97,14 @@ def with_parsed(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """
     keep = [c for c in lines.columns if c != value_col]
     c = F.col
+    line = strip_one_cr(c(value_col))
+    # ``parsed`` is a plain match of the same pattern: filters on it may be
+    # pushed anywhere (below an exchange, into the scan stage) without
+    # repeating the costlier group extraction there.
     df = lines.select(*keep, c(value_col).alias("raw_line"),
-                      _groups(strip_one_cr(c(value_col)), HEAD_PATTERN,
-                              len(HEAD_FIELDS)).alias("_head"))
-    df = df.select(*keep, "raw_line", c("_head").isNotNull().alias("parsed"),
+                      line.rlike(HEAD_PATTERN).alias("_parsed"),
+                      _groups(line, HEAD_PATTERN, len(HEAD_FIELDS)).alias("_head"))
+    df = df.select(*keep, "raw_line", c("_parsed").alias("parsed"),
                    *[F.element_at("_head", i + 1).alias(f"_h_{name}")
                      for i, name in enumerate(HEAD_FIELDS)])
     df = df.withColumn("_tail", _groups(c("_h_after_quotes"), TAIL_PATTERN, len(TAIL_FIELDS)))

@@ -21,7 +21,7 @@ from cdnpulse.operators.requests import (Dimensions, accepted_requests, judge_li
                                          quarantine, reject_summary as _summary)
 from cdnpulse.rules import DEFAULT_RULES
 from cdnpulse.sources import dimensions as D
-from cdnpulse.sources.logs import message_lines
+from cdnpulse.sources.logs import message_lines, spread_lines
 
 
 # --------------------------------------------------------------------------
@@ -39,7 +39,9 @@ def load_dimensions(spark: SparkSession, folder: str) -> Dimensions:
 
 
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return T.read_table(spark, folder, T.LOG_LINES).select("file_name", "line_no", "value")
+    """The raw lines of ``folder``, spread over the cores for parsing."""
+    return spread_lines(
+        T.read_table(spark, folder, T.LOG_LINES).select("file_name", "line_no", "value"))
 
 
 def requests(spark: SparkSession, folder: str, keep_raw_line: bool = False) -> DataFrame:

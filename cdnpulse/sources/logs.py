@@ -15,6 +15,20 @@ MAX_BROADCAST_SPLITS = 2_000_000
 TEXT_SCHEMA = StructType([StructField("value", StringType(), True)])
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread a narrow scan over the session's cores before parsing.
+
+    Parsing costs far more per byte than scanning, so a scan with fewer
+    partitions than the default parallelism (one large row group, say) is
+    dealt out round-robin.  A scan of many files or splits is already wide
+    and is returned unchanged, so raw lines are never shuffled at scale.
+    """
+    parallelism = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < parallelism:
+        return lines.repartition(parallelism)
+    return lines
+
+
 def _scan_with_split(reader_df: DataFrame) -> DataFrame:
     """Add the file, its split offset and a row id to a text scan.  The row
     id is taken in the scan's own projection, where rows of one split are
