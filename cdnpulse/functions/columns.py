@@ -122,7 +122,7 @@ def java_string_hash(s: Column) -> Column:
     domain and URL ids; not a general-purpose hash."""
     hexed = F.hex(F.encode(s, "UTF-16BE"))
     units = F.transform(
-        F.sequence(F.lit(0), F.length(hexed) / 4 - 1),
+        F.sequence(F.lit(0), (F.length(hexed) / 4 - 1).cast("int")),
         lambda i: F.conv(F.substring(hexed, i * 4 + 1, 4), 16, 10).cast("bigint"))
     units = F.when(F.length(hexed) > 0, units).otherwise(F.array().cast("array<bigint>"))
     unsigned = F.aggregate(units, F.lit(0).cast("bigint"),

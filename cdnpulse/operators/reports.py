@@ -257,3 +257,37 @@ def approx_unique_clients(sketches: DataFrame) -> DataFrame:
         *BASE_KEYS, "dimension", "code", "requests", "bytes",
         F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("bigint")
         .alias("approx_unique_ips"))
+
+
+# --------------------------------------------------------------------------
+# Schemas of partial and daily tables
+
+KEY_TYPES = {
+    "day": "date", "domain": "string", "mark": "int", "service_id": "int",
+    "agent_id": "int", "user_id": "int", "bucket": "timestamp_ntz", "node_ip": "string",
+    "ip_num": "bigint", "area": "int", "isp": "int", "status": "int", "is_hit": "boolean",
+    "crawler_type": "int", "ref_host": "string", "is_image": "boolean", "url": "string",
+}
+
+
+def _ddl(columns: list[tuple[str, str]]) -> str:
+    return ", ".join(f"{name} {dtype}" for name, dtype in columns)
+
+
+def partial_schema(report: Report) -> str:
+    """DDL of a partial table: ``batch_id``, the report key, the measures."""
+    cols = [("batch_id", "string")] + [(k, KEY_TYPES[k]) for k in report.all_keys]
+    return _ddl(cols + [(m.name, m.dtype) for m in report.measures])
+
+
+def daily_schema(report: Report) -> str:
+    keys = report.daily_keys or report.all_keys
+    cols = [(k, KEY_TYPES[k]) for k in keys] + [(m.name, m.dtype) for m in report.measures]
+    return _ddl(cols + [(c, KEY_TYPES[c]) for c in report.folded])
+
+
+def fold(report: Report, rows: DataFrame) -> DataFrame:
+    """Merge partial rows and/or daily rows of ``report`` into daily rows.
+    Both carry the measures and the folded columns under their own names,
+    and every merge function is associative, so the inputs may be mixed."""
+    return merge(report, rows.select(*daily_columns(report)))

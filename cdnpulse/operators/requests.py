@@ -64,8 +64,9 @@ def judge_lines(lines: DataFrame, registry: DataFrame, rules: Rules = DEFAULT_RU
 
 
 def enrich(accepted: DataFrame, dims: Dimensions, rules: Rules = DEFAULT_RULES,
-           keep_raw_line: bool = False) -> DataFrame:
-    """Add node location, client location and the derived attributes."""
+           keep_raw_line: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Add node location, client location and the derived attributes;
+    ``extra`` columns of the input (a batch id, say) are kept."""
     df = mark_domestic(accepted, dims.nodes)
     df = df.withColumn("ip_num", C.ipv4_number(F.col("client_ip")))
     df = locate(df, dims.ranges)
@@ -83,7 +84,7 @@ def enrich(accepted: DataFrame, dims: Dimensions, rules: Rules = DEFAULT_RULES,
         "ref_host": C.referrer_host(F.col("referrer")),
         "crawler_type": C.crawler_type(F.col("referrer"), F.col("user_agent"), rules),
     })
-    cols = list(REQUEST_COLUMNS) + (["raw_line"] if keep_raw_line else [])
+    cols = list(REQUEST_COLUMNS) + (["raw_line"] if keep_raw_line else []) + list(extra)
     return df.select(*cols)
 
 
@@ -95,10 +96,10 @@ def accepted_requests(lines: DataFrame, dims: Dimensions, rules: Rules = DEFAULT
                   keep_raw_line)
 
 
-def quarantine(judged: DataFrame) -> DataFrame:
+def quarantine(judged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Rejected lines with their reason and the untouched line."""
     return judged.where(F.col("reject_reason").isNotNull()).select(
-        "file_name", "line_no", F.col("raw_line").alias("value"), "reject_reason")
+        *extra, "file_name", "line_no", F.col("raw_line").alias("value"), "reject_reason")
 
 
 def reject_summary(judged: DataFrame) -> DataFrame:
@@ -106,3 +107,14 @@ def reject_summary(judged: DataFrame) -> DataFrame:
     outcome = F.coalesce(F.col("reject_reason"), F.lit("accepted"))
     return (judged.groupBy("file_name", outcome.alias("outcome"))
             .agg(F.count(F.lit(1)).alias("lines")))
+
+
+def route_archive(judged: DataFrame) -> DataFrame:
+    """Archivable lines: layout, status, size, time and something after the
+    size all valid, and a registered host.  Cache clears and purges that
+    meet this stay, since the archive keeps every served line of a
+    customer.  ``line`` is the untouched line."""
+    c = F.col
+    ok = (c("parsed") & c("status").isNotNull() & c("raw_bytes").isNotNull()
+          & c("ts").isNotNull() & c("has_rest") & c("registered"))
+    return judged.where(ok).select("day", "domain", c("raw_line").alias("line"))

@@ -9,16 +9,29 @@ of the operators, so each one shows how a job builds its output.
 
 from __future__ import annotations
 
+import os
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdnpulse import tables as T
+from cdnpulse.operators import daily as M
+from cdnpulse.operators import export as X
+from cdnpulse.plans import jobs as J
+from cdnpulse.session import new_work_dir
+from cdnpulse.sinks import archive as A
+from cdnpulse.sinks import hosts as H
+from cdnpulse.sinks import partials as P
+from cdnpulse.sinks import tables as TB
+from cdnpulse.sinks.forward import FolderListClient, forward_lines as forward
 from cdnpulse.functions import columns as C
 from cdnpulse.operators import reports as R
 from cdnpulse.operators.lookups import attribute_hosts, classify_nodes as _classify
 from cdnpulse.operators.parse import parse_logs as _parse
 from cdnpulse.operators.requests import (Dimensions, accepted_requests, judge_lines,
-                                         quarantine, reject_summary as _summary)
+                                         quarantine, reject_summary as _summary,
+                                         route_archive as route_lines)
 from cdnpulse.rules import DEFAULT_RULES
 from cdnpulse.sources import dimensions as D
 from cdnpulse.sources.logs import message_lines, spread_lines
@@ -293,3 +306,227 @@ def domain_hash_ids(spark: SparkSession, folder: str) -> DataFrame:
 def kafka_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Log lines of the message topic, one per message with a value."""
     return message_lines(T.read_table(spark, folder, T.LOG_MESSAGES))
+
+
+# --------------------------------------------------------------------------
+# Daily merges through per-run partials
+
+
+def _work(spark: SparkSession, label: str) -> str:
+    return new_work_dir(spark, label)
+
+
+def _runs_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The request fact with each source file as one run (``batch_id``)."""
+    return requests(spark, folder).withColumn("batch_id", F.col("file_name"))
+
+
+def _daily(spark: SparkSession, folder: str, table: str, with_history: bool = False) -> DataFrame:
+    """One daily table built the way the rollup builds it: per-run partials
+    (each source file one run) are written and committed, then the event
+    days present are rebuilt from them and read back."""
+    out_root = _work(spark, "daily")
+    report = J.partial_of(table)
+    J.write_report_partials(spark, _runs_by_file(spark, folder), out_root, "all-files",
+                            names=(report,))
+    history = T.read_table(spark, folder, T.HIT_HISTORY) if with_history else None
+    days = J.partial_days(spark, out_root, report)
+    J.run_daily(spark, out_root, days, history, tables=(table,))
+    return J.read_daily(spark, out_root, table)
+
+
+def daily_cache_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Published cache-hit history (copies once) folded with the new run."""
+    return _daily(spark, folder, "daily_cache_hits", with_history=True)
+
+
+def daily_clients(spark: SparkSession, folder: str) -> DataFrame:
+    return _daily(spark, folder, "daily_clients")
+
+
+def daily_crawlers(spark: SparkSession, folder: str) -> DataFrame:
+    return _daily(spark, folder, "daily_crawlers")
+
+
+def daily_referrers(spark: SparkSession, folder: str) -> DataFrame:
+    return _daily(spark, folder, "daily_referrers")
+
+
+def daily_page_file_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return _daily(spark, folder, "daily_page_file_requests")
+
+
+def daily_image_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    return _daily(spark, folder, "daily_image_traffic")
+
+
+def daily_urls(spark: SparkSession, folder: str) -> DataFrame:
+    return _daily(spark, folder, "daily_urls")
+
+
+def daily_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    return _daily(spark, folder, "daily_downloads")
+
+
+def daily_visitor_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return _daily(spark, folder, "daily_visitor_summary")
+
+
+def read_history(spark: SparkSession, folder: str, day: str = "2025-06-03") -> DataFrame:
+    """One day of the published cache-hit table; the day predicate reaches
+    the Parquet scan."""
+    return T.read_table(spark, folder, T.HIT_HISTORY).where(F.col("day") == F.lit(day).cast("date"))
+
+
+def union_partials(spark: SparkSession, folder: str) -> DataFrame:
+    """Published cache-hit rows and the new run's partials, bag union."""
+    new = R.compute(R.REPORTS["cache_hits"], requests(spark, folder)).withColumn(
+        "batch_id", F.lit("new"))
+    return M.union_partials(T.read_table(spark, folder, T.HIT_HISTORY), new)
+
+
+# --------------------------------------------------------------------------
+# Partials
+
+
+def _cache_hit_partials(spark: SparkSession, folder: str) -> DataFrame:
+    return R.compute(R.REPORTS["cache_hits"], _runs_by_file(spark, folder),
+                     extra_keys=("batch_id",))
+
+
+def write_partials(spark: SparkSession, folder: str) -> DataFrame:
+    """Cache-hit partials of every run written twice, read back."""
+    table = os.path.join(_work(spark, "partials"), "cache_hits")
+    rows = _cache_hit_partials(spark, folder)
+    P.write_partial(spark, rows, table, "all-files")
+    P.write_partial(spark, rows, table, "all-files")
+    return P.read_partial(spark, table, J.schema_of(spark, R.partial_schema(R.REPORTS["cache_hits"])))
+
+
+def read_partials(spark: SparkSession, folder: str, day: str = "2025-06-03") -> DataFrame:
+    """Committed cache-hit partials of one day; runs of files still marked
+    '.collect' stopped before their commit and are skipped."""
+    table = os.path.join(_work(spark, "partials"), "cache_hits")
+    rows = _cache_hit_partials(spark, folder)
+    finished = rows.select("batch_id").distinct().where(~F.col("batch_id").endswith(".collect"))
+    P.write_partial(spark, rows, table, "all-files", committed=finished)
+    schema = J.schema_of(spark, R.partial_schema(R.REPORTS["cache_hits"]))
+    return P.read_partial(spark, table, schema, [F.lit(day).cast("date")])
+
+
+# --------------------------------------------------------------------------
+# Bandwidth table
+
+
+def _bandwidth_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    return R.compute(R.REPORTS["bandwidth_5min"], _runs_by_file(spark, folder),
+                     extra_keys=("batch_id",))
+
+
+def append_bandwidth(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source file's bandwidth rows appended as its own batch."""
+    out_root = _work(spark, "bandwidth")
+    table = os.path.join(out_root, "bandwidth")
+    if not TB.append_bandwidth(_bandwidth_by_file(spark, folder), table,
+                               os.path.join(out_root, "dead_letters"), "all-files"):
+        raise RuntimeError("bandwidth rows went to the dead letters")
+    return TB.read_bandwidth(spark, table)
+
+
+def replay_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the saved failures into a bandwidth table; a second replay
+    writes nothing new."""
+    out_root = _work(spark, "replay")
+    dead = T.table_path(folder, T.FAILED_ROWS)
+    args = (os.path.join(out_root, "bandwidth"), os.path.join(out_root, "replayed"))
+    TB.replay_dead_letters(spark, dead, *args, os.path.join(out_root, "stage-1"))
+    TB.replay_dead_letters(spark, dead, *args, os.path.join(out_root, "stage-2"))
+    return TB.read_bandwidth(spark, args[0])
+
+
+# --------------------------------------------------------------------------
+# Archive, host list, forwarding
+
+
+def route_archive(spark: SparkSession, folder: str) -> DataFrame:
+    return route_lines(_judged(spark, folder))
+
+
+def _archive(spark: SparkSession, folder: str, compression: str | None) -> DataFrame:
+    root = os.path.join(_work(spark, "archive"), "archive")
+    A.write_archive(route_archive(spark, folder), root, compression=compression,
+                    files_per_folder=4)
+    return A.read_archive(spark, root)
+
+
+def archive_logs(spark: SparkSession, folder: str) -> DataFrame:
+    return _archive(spark, folder, None)
+
+
+def archive_logs_gzip(spark: SparkSession, folder: str) -> DataFrame:
+    return _archive(spark, folder, "gzip")
+
+
+def archive_accepted(spark: SparkSession, folder: str) -> DataFrame:
+    """Only accepted, registered requests, archived by day and domain."""
+    root = os.path.join(_work(spark, "archive"), "accepted")
+    accepted = requests(spark, folder, keep_raw_line=True).where(F.col("registered"))
+    A.write_archive(accepted.select("day", "domain", F.col("raw_line").alias("line")), root)
+    return A.read_archive(spark, root)
+
+
+def write_unregistered_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    path = os.path.join(_work(spark, "hosts"), "unregistered_hosts")
+    H.write_unregistered_hosts(unregistered_hosts(spark, folder), path)
+    return H.read_unregistered_hosts(spark, path)
+
+
+def forward_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines of accepted, registered requests pushed to a list kept in
+    the shared work folder, read back."""
+    target = os.path.join(_work(spark, "forward"), "list")
+    accepted = requests(spark, folder, keep_raw_line=True).where(F.col("registered"))
+    forward(accepted.select(F.col("raw_line").alias("line")), lambda: FolderListClient(target))
+    return spark.read.schema("line string").option("lineSep", "\n").text(target)
+
+
+# --------------------------------------------------------------------------
+# Published table shapes
+
+
+def export_bandwidth_table(spark: SparkSession, folder: str) -> DataFrame:
+    return X.bandwidth_table(bandwidth_5min(spark, folder))
+
+
+def export_hit_table(spark: SparkSession, folder: str) -> DataFrame:
+    return X.hit_table(daily_cache_hits(spark, folder))
+
+
+def export_url_table(spark: SparkSession, folder: str) -> DataFrame:
+    return X.url_table(daily_urls(spark, folder))
+
+
+def export_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Every daily result written as its published table; returns the rows
+    written per table."""
+    out_root = _work(spark, "export")
+    reqs = _runs_by_file(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    J.write_report_partials(spark, reqs, out_root, "all-files")
+    bw = R.compute(R.REPORTS["bandwidth_5min"], reqs)
+    X.bandwidth_table(bw).write.parquet(os.path.join(out_root, "published", "cdn_daydetail"))
+    reqs.unpersist()
+    days = J.partial_days(spark, out_root, "cache_hits")
+    J.run_daily(spark, out_root, days, T.read_table(spark, folder, T.HIT_HISTORY),
+                tables=J.DAILY_TABLES + ("daily_visitor_summary",))
+    counts = []
+    for name, (table, shape) in X.TABLES.items():
+        path = os.path.join(out_root, "published", table)
+        shape(J.read_daily(spark, out_root, name)).write.parquet(path)
+        counts.append(spark.read.parquet(path).select(
+            F.lit(table).alias("table"), F.count(F.lit(1)).alias("rows")))
+    counts.append(spark.read.parquet(os.path.join(out_root, "published", "cdn_daydetail"))
+                  .select(F.lit("cdn_daydetail").alias("table"), F.count(F.lit(1)).alias("rows")))
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result

@@ -23,6 +23,7 @@ SAME_AS = {
     "daily_visitor_summary": "visitor_summary",
     "archive_logs": "route_archive",
     "archive_logs_gzip": "route_archive",
+    "write_unregistered_hosts": "unregistered_hosts",
 }
 
 INPUT_TABLES = ("log_lines", "domain_conf", "node_conf", "ip_ranges", "hit_history",
