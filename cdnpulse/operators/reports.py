@@ -192,7 +192,7 @@ def compute(report: Report, requests: DataFrame, rules: Rules = DEFAULT_RULES,
     return df.groupBy(*keys).agg(*aggs)
 
 
-def _merge_expr(m: Measure) -> Column:
+def merge_expr(m: Measure) -> Column:
     fn = {"sum": F.sum, "min": F.min, "max": F.max}[m.merge]
     return fn(m.name).cast(m.dtype).alias(m.name)
 
@@ -200,7 +200,7 @@ def _merge_expr(m: Measure) -> Column:
 def merge(report: Report, partials: DataFrame) -> DataFrame:
     """Fold partial rows (from any number of runs) into daily rows."""
     keys = report.daily_keys or report.all_keys
-    aggs = [_merge_expr(m) for m in report.measures]
+    aggs = [merge_expr(m) for m in report.measures]
     aggs += [F.min(c).alias(c) for c in report.folded]
     return partials.groupBy(*keys).agg(*aggs)
 

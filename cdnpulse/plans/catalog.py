@@ -25,6 +25,7 @@ from cdnpulse.sinks import hosts as H
 from cdnpulse.sinks import partials as P
 from cdnpulse.sinks import tables as TB
 from cdnpulse.sinks.forward import FolderListClient, forward_lines as forward
+from cdnpulse.streaming import jobs as S
 from cdnpulse.functions import columns as C
 from cdnpulse.operators import reports as R
 from cdnpulse.operators.lookups import attribute_hosts, classify_nodes as _classify
@@ -530,3 +531,88 @@ def export_tables(spark: SparkSession, folder: str) -> DataFrame:
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+# --------------------------------------------------------------------------
+# Streams over the recorded message topic
+
+
+def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The recorded topic as a file stream.  A file stream watches a folder
+    or a glob, so the single table file is named by a one-file glob."""
+    path = T.table_path(folder, T.LOG_MESSAGES)
+    return S.recorded_messages(spark, f"{path[:-1]}[{path[-1]}]")
+
+
+def _twice(run) -> None:
+    """Run a stream to the end of the topic, then restart it from its
+    checkpoint; the restart finds nothing new and must add nothing."""
+    run()
+    run()
+
+
+def stream_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest of the report stream after the whole topic."""
+    out_root = _work(spark, "stream-reports")
+    dims = load_dimensions(spark, folder)
+    _twice(lambda: S.stream_reports(spark, _message_stream(spark, folder), dims, out_root,
+                                    os.path.join(out_root, "checkpoint"), interval=None))
+    return S.report_manifest(spark, out_root)
+
+
+def stream_bandwidth_late(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed five-minute bandwidth read through the summing view."""
+    out_root = _work(spark, "stream-bandwidth")
+    dims = load_dimensions(spark, folder)
+    _twice(lambda: S.stream_bandwidth(spark, _message_stream(spark, folder), dims, out_root,
+                                      os.path.join(out_root, "checkpoint"), interval=None))
+    return S.bandwidth_view(spark, out_root)
+
+
+def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Message lines read from the report group's saved offsets."""
+    out_root = _work(spark, "stream-resume")
+    starts = S.saved_offsets(T.read_table(spark, folder, T.COMMIT_OFFSETS), "edge-reports")
+    _twice(lambda: S.stream_lines_from_offsets(spark, _message_stream(spark, folder), starts,
+                                               out_root, os.path.join(out_root, "checkpoint"),
+                                               interval=None))
+    return S.read_stream_lines(spark, out_root)
+
+
+def stream_archive(spark: SparkSession, folder: str) -> DataFrame:
+    out_root = _work(spark, "stream-archive")
+    registry = load_dimensions(spark, folder).registry
+    _twice(lambda: S.stream_archive(spark, _message_stream(spark, folder), registry, out_root,
+                                    os.path.join(out_root, "checkpoint"), interval=None))
+    return A.read_archive(spark, os.path.join(out_root, "archive"), with_batch=True)
+
+
+def stream_unregistered_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    out_root = _work(spark, "stream-hosts")
+    dims = load_dimensions(spark, folder)
+    _twice(lambda: S.stream_unregistered_hosts(spark, _message_stream(spark, folder), dims,
+                                               out_root, os.path.join(out_root, "checkpoint"),
+                                               interval=None))
+    return S.streamed_hosts(spark, out_root)
+
+
+def stream_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    out_root = _work(spark, "stream-rejects")
+    registry = load_dimensions(spark, folder).registry
+    _twice(lambda: S.stream_rejects(spark, _message_stream(spark, folder), registry, out_root,
+                                    os.path.join(out_root, "checkpoint"), interval=None))
+    return S.reject_counts(spark, out_root)
+
+
+def run_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily rollup over the partials of all lines (each source file one
+    committed run) and the published cache-hit history: every event day
+    present is rebuilt in all eleven daily tables; returns the manifest."""
+    out_root = _work(spark, "run-daily")
+    reqs = _runs_by_file(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    J.write_report_partials(spark, reqs, out_root, "all-files")
+    reqs.unpersist()
+    days = J.partial_days(spark, out_root, "cache_hits")
+    history = T.read_table(spark, folder, T.HIT_HISTORY)
+    J.run_daily(spark, out_root, days, history)
+    return J.run_daily(spark, out_root, days, history)

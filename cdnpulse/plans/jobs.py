@@ -134,16 +134,19 @@ def write_report_partials(spark: SparkSession, requests: DataFrame, out_root: st
         P.write_partial(spark, rows, _path(out_root, "partials", name), run)
 
 
-def _counts(rows: DataFrame, output: str) -> DataFrame:
+def day_counts(rows: DataFrame, output: str) -> DataFrame:
     return rows.groupBy("day").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(output).alias("output"), "day", "rows")
 
 
 def process_lines(spark: SparkSession, lines: DataFrame, dims: Dimensions, out_root: str,
-                  batch_ids: list[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
+                  batch_ids: list[str], rules: Rules = DEFAULT_RULES,
+                  write_hosts: bool = True) -> DataFrame:
     """The body of a report run over ``lines`` carrying a ``batch_id``:
     quarantine, unregistered hosts, bandwidth, nine partials.  Returns the
-    manifest of the run's outputs."""
+    manifest of the run's outputs.  Without ``write_hosts`` the run's hosts
+    are kept per batch (``batch_hosts/run=<batch>``) for a caller that
+    maintains a cumulative list."""
     judged = judge_lines(lines, dims.registry, rules).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (quarantine(judged, extra=("batch_id",))
@@ -153,7 +156,11 @@ def process_lines(spark: SparkSession, lines: DataFrame, dims: Dimensions, out_r
                           extra=("batch_id",)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             unregistered = requests.where(~F.col("registered")).select("host").distinct()
-            H.write_unregistered_hosts(unregistered, _path(out_root, "unregistered_hosts"))
+            if write_hosts:
+                H.write_unregistered_hosts(unregistered, _path(out_root, "unregistered_hosts"))
+            else:
+                unregistered.write.mode("overwrite").parquet(
+                    _path(out_root, "batch_hosts", "run=" + "-".join(batch_ids)))
             bandwidth = R.compute(R.REPORTS["bandwidth_5min"], requests, rules,
                                   extra_keys=("batch_id",))
             written = TB.append_bandwidth(bandwidth, _path(out_root, "bandwidth"),
@@ -178,11 +185,11 @@ def run_manifest(spark: SparkSession, out_root: str, batch_ids: list[str],
         bw = bw.unionByName(TB.latest_dead_letters(
             spark.read.schema(TB.DEAD_LETTER_SCHEMA).parquet(dead)
             .where(F.col("batch_id").isin(*batch_ids))).where(F.lit(not written)))
-    parts.append(_counts(bw.where(F.col("batch_id").isin(*batch_ids)), "bandwidth_5min"))
+    parts.append(day_counts(bw.where(F.col("batch_id").isin(*batch_ids)), "bandwidth_5min"))
     for name in R.PARTIAL_REPORTS:
         rows = P.read_partial(spark, _path(out_root, "partials", name),
                               schema_of(spark, R.partial_schema(R.REPORTS[name])))
-        parts.append(_counts(rows.where(F.col("batch_id").isin(*batch_ids)), name))
+        parts.append(day_counts(rows.where(F.col("batch_id").isin(*batch_ids)), name))
     manifest = parts[0]
     for p in parts[1:]:
         manifest = manifest.unionByName(p)
@@ -284,7 +291,7 @@ def run_daily(spark: SparkSession, out_root: str, days: list, history: DataFrame
     for name in tables:
         path = _path(out_root, "daily", name)
         TB.replace_days(daily_table(name, partials, history), path)
-        counts = _counts(TB.read_days(spark, path, daily_schema(name), days), name)
+        counts = day_counts(TB.read_days(spark, path, daily_schema(name), days), name)
         manifest = counts if manifest is None else manifest.unionByName(counts)
     return manifest
 
