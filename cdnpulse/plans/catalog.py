@@ -332,6 +332,9 @@ def _daily(spark: SparkSession, folder: str, table: str, with_history: bool = Fa
                             names=(report,))
     history = T.read_table(spark, folder, T.HIT_HISTORY) if with_history else None
     days = J.partial_days(spark, out_root, report)
+    if history is not None:
+        # Keys only in the history keep their sums, so its days are built too.
+        days = sorted(set(days) | {r.day for r in history.select("day").distinct().collect()})
     J.run_daily(spark, out_root, days, history, tables=(table,))
     return J.read_daily(spark, out_root, table)
 

@@ -124,3 +124,31 @@ def config_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
     return raw.select(F.posexplode(lines).alias("pos", "value")).select(
         (F.col("pos") + 1).cast("bigint").alias("line_no"), "value")
+
+
+def ingest_new_files(spark: SparkSession, folder: str, out_table: str, checkpoint: str,
+                     pattern: str = "*.log", job_id: str = "ingest") -> None:
+    """Take every file of ``folder`` matching ``pattern`` that this job has
+    not taken before, and write its numbered lines to ``out_table`` under
+    the micro-batch's key (``run=<job>-<batch>``).
+
+    The checkpoint records which files were taken, per job, so a rerun with
+    no new file does no work and a restart resumes where the job stopped;
+    a replayed micro-batch rewrites its own folder.
+    """
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        key = f"{job_id}-{batch_id:010d}"
+        (number_batch_lines(batch).withColumn("run", F.lit(key)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(out_table))
+
+    query = (stream_new_files(spark, folder, pattern).writeStream
+             .option("checkpointLocation", checkpoint).foreachBatch(each)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def ingested_lines(spark: SparkSession, out_table: str) -> DataFrame:
+    """Lines written by :func:`ingest_new_files`, with the run that took them."""
+    return spark.read.schema("file_name string, line_no bigint, value string, run string") \
+        .parquet(out_table)
