@@ -458,8 +458,7 @@ def route_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def _archive(spark: SparkSession, folder: str, compression: str | None) -> DataFrame:
     root = os.path.join(_work(spark, "archive"), "archive")
-    A.write_archive(route_archive(spark, folder), root, compression=compression,
-                    files_per_folder=4)
+    A.write_archive(route_archive(spark, folder), root, compression=compression)
     return A.read_archive(spark, root)
 
 
