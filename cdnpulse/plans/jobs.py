@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from cdnpulse.operators import daily as M
 from cdnpulse.operators import reports as R
+from cdnpulse.operators.lookups import sized_broadcast
 from cdnpulse.operators.requests import (Dimensions, enrich, judge_lines, quarantine,
                                          route_archive)
 from cdnpulse.rules import DEFAULT_RULES, Rules
@@ -42,6 +43,8 @@ from cdnpulse.sinks import tables as TB
 from cdnpulse.sources.logs import read_logs
 
 NEW, CLAIMED, FINISHED = ".log", ".collect", ".finsh"
+# Claimed files of one run up to this many are broadcast to tag their lines.
+MAX_BROADCAST_FILES = 5_000_000
 CLAIM_SCHEMA = "stem string, batch_id string, claimed_at timestamp_ntz"
 MANIFEST_SCHEMA = "output string, day date, rows bigint"
 DAILY_TABLES = ("daily_cache_hits", "daily_clients", "daily_crawlers", "daily_referrers",
@@ -219,8 +222,8 @@ def run_reports(spark: SparkSession, log_folder: str, dims: Dimensions, out_root
     if not taken:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
     lines = read_logs(spark, [_path(log_folder, s + CLAIMED) for s, _ in taken])
-    lines = lines.join(F.broadcast(claims.withColumn("file_name", F.concat("stem", F.lit(CLAIMED)))),
-                       "file_name").drop("stem")
+    claimed = claims.withColumn("file_name", F.concat("stem", F.lit(CLAIMED)))
+    lines = lines.join(sized_broadcast(claimed, MAX_BROADCAST_FILES), "file_name").drop("stem")
     manifest = process_lines(spark, lines, dims, out_root, sorted({b for _, b in taken}), rules)
     manifest = _materialise(spark, manifest, out_root, run_id)
     finish_files(spark, log_folder, [s for s, _ in taken])

@@ -92,6 +92,7 @@ def read_ip_ranges(ranges: DataFrame) -> DataFrame:
         .alias("carry_end"),
         F.min("b_start").over(across.rowsBetween(1, Window.unboundedFollowing))
         .alias("carry_start"))
+    # At most 65,536 rows: valid starts lie in [0, 2^32), so their /16 buckets do.
     valid = valid.join(F.broadcast(summary), "bucket", "left")
     before = F.greatest(F.col("prev_end"), F.col("carry_end"))
     after = F.least(F.col("next_start"), F.col("carry_start"))

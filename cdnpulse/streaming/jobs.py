@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdnpulse.operators import reports as R
+from cdnpulse.operators.lookups import sized_broadcast
 from cdnpulse.operators.requests import Dimensions, judge_lines, route_archive
 from cdnpulse.plans import jobs as J
 from cdnpulse.rules import DEFAULT_RULES, Rules
@@ -37,6 +38,8 @@ MESSAGE_SCHEMA = ("topic string, partition int, offset bigint, timestamp timesta
                   "key binary, value binary")
 REPORT_INTERVAL = "5 minutes"
 ARCHIVE_INTERVAL = "30 minutes"
+# Topic partitions up to this many have their start offsets broadcast.
+MAX_BROADCAST_PARTITIONS = 1_000_000
 OFFSETS_SCHEMA = ("group_id string, topic string, partition int, offset bigint, "
                   "saved_at timestamp_ntz")
 
@@ -188,8 +191,9 @@ def starting_offsets_json(starts: DataFrame) -> str:
 def from_offsets(messages: DataFrame, starts: DataFrame) -> DataFrame:
     """Messages at or after their partition's start; partitions without a
     start begin at their earliest offset.  The start table has one row per
-    partition, so it is broadcast."""
-    s = F.broadcast(starts.select("topic", "partition", F.col("offset").alias("_start")))
+    partition; it is broadcast within a bound."""
+    s = sized_broadcast(starts.select("topic", "partition", F.col("offset").alias("_start")),
+                        MAX_BROADCAST_PARTITIONS)
     joined = messages.join(s, ["topic", "partition"], "left")
     return joined.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))) \
         .drop("_start")
