@@ -320,11 +320,19 @@ def run_archive(spark: SparkSession, log_folder: str, registry: DataFrame, out_r
     claims_table = _path(out_root, "archive_claims")
     done_table = _path(out_root, "archive_done")
     finished = [stem(n) for n in files.list_files(spark, log_folder) if n.endswith(FINISHED)]
-    done = set()
+    if not finished:
+        return spark.createDataFrame([], "day date, domain string, lines bigint")
+    # The history of archived files grows without end, so it is matched
+    # against this folder's finished files in Spark; only the files still
+    # to take (bounded by the folder's listing) come back to the driver.
+    pending = spark.createDataFrame([(s,) for s in finished], "stem string")
     if files.exists(spark, done_table):
-        done = {r.stem for r in spark.read.schema("stem string").parquet(done_table).collect()}
-    known = {r.stem: r.batch_id for r in _claims(spark, claims_table).collect()}
-    todo = [s for s in finished if s not in done]
+        pending = pending.join(spark.read.schema("stem string").parquet(done_table),
+                               "stem", "left_anti")
+    pending = pending.join(_claims(spark, claims_table).select("stem", "batch_id"), "stem", "left")
+    rows = pending.collect()
+    todo = [r.stem for r in rows]
+    known = {r.stem: r.batch_id for r in rows if r.batch_id is not None}
     if not todo:
         return spark.createDataFrame([], "day date, domain string, lines bigint")
     fresh = [s for s in todo if s not in known]
