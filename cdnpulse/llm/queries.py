@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdnpulse.llm import language, mixing, packing, quality, sharding, toxicity
+from cdnpulse.llm import classlm, language, mixing, packing, quality, sharding, spotsigs, toxicity
 
 N_SHARDS = 24
 
@@ -85,3 +85,30 @@ def mix_languages(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.mix_documents(docs, model)
     names = F.array(*map(F.lit, model.domains))
     return mixed.select("row.doc_id", "tokens", F.map_from_arrays(names, "posterior").alias("domains"), "rate", "copies")
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and of the same text with its second half
+    replaced from the next document, with the likeness to that edit and to the
+    next document."""
+    docs = _documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.withColumn("signatures", spotsigs.signatures(F.col("text")))
+    docs = spotsigs.with_next(docs, "doc_id", F.col("text"), ["text", "signatures"])
+    docs = docs.withColumn("edited", spotsigs.halfway_edit(F.col("text"), F.col("next_text")))
+    docs = docs.select("doc_id", F.length("text").cast("long").alias("n_chars"),
+                       F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "signatures",
+                       spotsigs.signatures(F.col("edited")).alias("edited_signatures"), "next_signatures")
+    return docs.select(
+        "doc_id", "n_chars", "edited_sha256", spotsigs.as_fingerprint(F.col("signatures")).alias("fingerprint"),
+        spotsigs.as_fingerprint(F.col("edited_signatures")).alias("edited_fingerprint"),
+        spotsigs.likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
+        spotsigs.likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"))
+
+
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by a word-class bigram model learned
+    from four fifths of them, beside that by word counts alone."""
+    docs = _documents(spark, folder)
+    scored = classlm.score_texts(docs, ~_held_out(5, 1))
+    return scored.select("doc_id", _held_out(5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
