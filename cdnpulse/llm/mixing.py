@@ -63,10 +63,11 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_domains(labelled: list[tuple[str, str]], steps: int = TRAINING_STEPS) -> DomainModel:
-    """Fit the classifier to labelled texts, every domain counting the same."""
+    """Fit the classifier to labelled texts, every domain counting the same.
+    Without labelled texts there is one domain, ``all``."""
     domains = sorted({domain for _, domain in labelled})
     if not domains:
-        raise ValueError("the labelled table has no text with a label")
+        return DomainModel(["all"], np.zeros((1 << BUCKET_BITS, 1)), np.zeros(1))
     model = DomainModel(domains, np.zeros((1 << BUCKET_BITS, len(domains))), np.zeros(len(domains)))
     buckets, owners, sizes, n = [], [], [], 0
     for bucket, text, n_words in _hashed_words(pa.array([t for t, _ in labelled], pa.large_string())):

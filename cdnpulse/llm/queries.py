@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdnpulse.llm import classlm, language, mixing, packing, quality, sharding, spotsigs, toxicity
+from cdnpulse.llm import classlm, language, mixing, packing, quality, sharding, similarity, spotsigs, toxicity
 
 N_SHARDS = 24
 
@@ -112,3 +112,9 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     scored = classlm.score_texts(docs, ~_held_out(5, 1))
     return scored.select("doc_id", _held_out(5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate component of every document: documents are linked when
+    their sets of five-word shingles are alike by three quarters."""
+    return similarity.link_documents(_documents(spark, folder)).select("doc_id", "n_shingles", "component_id")
