@@ -266,7 +266,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
                 per_row = np.bincount(text_of[~hit], minlength=n)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(row, n), pa.array(row_number + np.arange(n)), pa.array(per_text + 1),
-                    pa.array(known), pa.array(logs), pa.array(moves),
+                    pa.array(known), pa.array(logs.astype(np.float64)), pa.array(moves.astype(np.float64)),
                     pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(per_row))), pa.int32()), pa.array(rare)),
                 ], ["doc_id", "row", "n_tokens", "known", "logs", "moves", "rare"])
                 row_number += n
