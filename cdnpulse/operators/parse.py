@@ -75,7 +75,7 @@ def strip_one_cr(value: Column) -> Column:
 def _timestamp(date_text: Column, time_text: Column) -> Column:
     """Wall-clock time to the second; null unless a real calendar time."""
     shaped = F.concat_ws(" ", date_text, time_text).rlike(
-        r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+        r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]$")
     return F.when(shaped, F.try_make_timestamp_ntz(
         F.substring(date_text, 1, 4).cast("int"), F.substring(date_text, 6, 2).cast("int"),
         F.substring(date_text, 9, 2).cast("int"), F.substring(time_text, 1, 2).cast("int"),

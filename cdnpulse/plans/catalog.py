@@ -616,5 +616,4 @@ def run_daily(spark: SparkSession, folder: str) -> DataFrame:
     reqs.unpersist()
     days = J.partial_days(spark, out_root, "cache_hits")
     history = T.read_table(spark, folder, T.HIT_HISTORY)
-    J.run_daily(spark, out_root, days, history)
     return J.run_daily(spark, out_root, days, history)

@@ -8,6 +8,7 @@ tables.
 Layout under the output root::
 
     claims/            which run took which log file (report runs)
+    done_runs/         report runs whose outputs are all written
     partials/<report>/ day=/batch_id=/ per-run partial reports + _commits
     bandwidth/         batch_id=/  five-minute bandwidth table
     dead_letters/      batch_id=/  bandwidth rows whose write failed
@@ -117,6 +118,17 @@ def finish_files(spark: SparkSession, folder: str, stems: list[str]) -> None:
         files.rename(spark, _path(folder, s + CLAIMED), _path(folder, s + FINISHED))
 
 
+def done_runs(spark: SparkSession, table: str) -> set[str]:
+    """Batch ids of the runs whose outputs are complete."""
+    if not files.exists(spark, table):
+        return set()
+    return {r.batch_id for r in spark.read.schema("batch_id string").parquet(table).distinct().collect()}
+
+
+def record_done(spark: SparkSession, table: str, batch_ids: list[str]) -> None:
+    spark.createDataFrame([(b,) for b in batch_ids], "batch_id string").write.mode("append").parquet(table)
+
+
 # --------------------------------------------------------------------------
 # Report run
 
@@ -211,21 +223,30 @@ def run_reports(spark: SparkSession, log_folder: str, dims: Dimensions, out_root
     """One report run over the new and retaken files of ``log_folder``.
 
     Replays saved bandwidth failures, claims new files, parses and enriches
-    the lines once, writes the outputs, then marks the files finished.
-    Returns the manifest (empty when there was no file to take).
+    the lines once, writes the outputs, records the run as done and then
+    marks its files finished.  After a stop, an unfinished run is retaken
+    whole under its old batch id; of a run already recorded as done, only the
+    remaining files are marked.  Returns the manifest (empty when there was
+    no file to take).
     """
     run_id = run_id or new_run_id()
     TB.replay_dead_letters(spark, _path(out_root, "dead_letters"), _path(out_root, "bandwidth"),
                            _path(out_root, "replayed"), _path(out_root, "replay-" + run_id))
     claims = claim_files(spark, log_folder, _path(out_root, "claims"), run_id)
     taken = [(r.stem, r.batch_id) for r in claims.collect()]
+    done = done_runs(spark, _path(out_root, "done_runs"))
+    finish_files(spark, log_folder, [s for s, b in taken if b in done])
+    taken = [(s, b) for s, b in taken if b not in done]
     if not taken:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
+    # Marking files does not change this table, unlike the folder listing.
+    claims = spark.createDataFrame(taken, "stem string, batch_id string")
     lines = read_logs(spark, [_path(log_folder, s + CLAIMED) for s, _ in taken])
     claimed = claims.withColumn("file_name", F.concat("stem", F.lit(CLAIMED)))
     lines = lines.join(sized_broadcast(claimed, MAX_BROADCAST_FILES), "file_name").drop("stem")
     manifest = process_lines(spark, lines, dims, out_root, sorted({b for _, b in taken}), rules)
     manifest = _materialise(spark, manifest, out_root, run_id)
+    record_done(spark, _path(out_root, "done_runs"), sorted({b for _, b in taken}))
     finish_files(spark, log_folder, [s for s, _ in taken])
     return manifest
 

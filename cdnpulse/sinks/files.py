@@ -31,9 +31,3 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     jvm = spark.sparkContext._jvm
     if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(target)):
         raise OSError(f"could not rename {source} to {target}")
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this job created earlier in the same run."""
-    fs, hpath = _fs(spark, path)
-    fs.delete(hpath, True)

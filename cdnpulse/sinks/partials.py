@@ -53,10 +53,13 @@ def commit(spark: SparkSession, table: str, batch_ids: DataFrame) -> None:
 def write_partial(spark: SparkSession, rows: DataFrame, table: str, run: Column | str,
                   committed: DataFrame | None = None) -> None:
     """Write the rows as run ``run``, then commit their batches (or only
-    those in ``committed``)."""
+    those in ``committed``).  The batches of a named run are read from what
+    was written, so its rows are computed once."""
     write_rows(rows, table, run)
-    commit(spark, table, committed if committed is not None
-           else rows.select("batch_id").distinct())
+    if committed is None and isinstance(run, str):
+        written = spark.read.schema("batch_id string, day date, run string").parquet(table)
+        committed = written.where(F.col("run") == run)
+    commit(spark, table, committed if committed is not None else rows)
 
 
 def committed_batches(spark: SparkSession, table: str) -> DataFrame:

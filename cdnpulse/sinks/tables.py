@@ -11,7 +11,7 @@ dead-letter table, with its row count, for replay before the next run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdnpulse.sinks.files import exists
@@ -67,7 +67,8 @@ def read_bandwidth(spark: SparkSession, table: str) -> DataFrame:
 
 def save_dead_letters(rows: DataFrame, dead_letters: str) -> None:
     """Keep bandwidth rows whose write failed, with their batch's row count."""
-    counted = rows.withColumn("batch_rows", F.count(F.lit(1)).over(Window.partitionBy("batch_id")))
+    sizes = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("batch_rows"))
+    counted = rows.join(sizes, "batch_id")
     (counted.withColumn("saved_at", F.localtimestamp())
      .select(*[c.split(" ")[0] for c in DEAD_LETTER_SCHEMA.split(", ")])
      .write.mode("append").parquet(dead_letters))
@@ -122,8 +123,8 @@ def replay_dead_letters(spark: SparkSession, dead_letters: str, table: str,
                         replay_log: str, staging: str) -> DataFrame:
     """Write pending dead letters to the bandwidth table, replacing their
     batches, then record the batches as replayed.  Returns the rows written
-    (none when nothing is pending).  If the write fails, nothing is recorded
-    and the dead letters stay pending for the next attempt.  ``staging`` is
+    (none when nothing is pending).  If the write fails again, nothing is
+    recorded: the rows stay pending for the next attempt and none are returned.  ``staging`` is
     a fresh folder for the rows between reading and writing."""
     if not exists(spark, dead_letters):
         return spark.createDataFrame([], BANDWIDTH_SCHEMA)
@@ -132,7 +133,10 @@ def replay_dead_letters(spark: SparkSession, dead_letters: str, table: str,
     rows = spark.read.schema(BANDWIDTH_SCHEMA).parquet(staging)
     if rows.isEmpty():
         return rows
-    write_bandwidth(rows, table, F.col("batch_id"))
+    try:
+        write_bandwidth(rows, table, F.col("batch_id"))
+    except Exception:
+        return rows.limit(0)
     (rows.select("batch_id").distinct().withColumn("replayed_at", F.localtimestamp())
      .write.mode("append").parquet(replay_log))
     return rows
