@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdnpulse import tables as T
+from cdnpulse.operators import billing as B
 from cdnpulse.operators import daily as M
 from cdnpulse.operators import export as X
 from cdnpulse.plans import jobs as J
@@ -368,6 +369,16 @@ def daily_urls(spark: SparkSession, folder: str) -> DataFrame:
     return _daily(spark, folder, "daily_urls")
 
 
+def daily_top_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most visited URLs of each domain and day, from the daily URL table."""
+    return B.top_urls(daily_urls(spark, folder))
+
+
+def bill_peak_bandwidth(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly total, peak and 95th-percentile bandwidth per customer."""
+    return B.peak_bandwidth(requests(spark, folder))
+
+
 def daily_downloads(spark: SparkSession, folder: str) -> DataFrame:
     return _daily(spark, folder, "daily_downloads")
 
