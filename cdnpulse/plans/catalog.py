@@ -329,7 +329,7 @@ def _daily(spark: SparkSession, folder: str, table: str, with_history: bool = Fa
     days present are rebuilt from them and read back."""
     out_root = _work(spark, "daily")
     report = J.partial_of(table)
-    J.write_report_partials(spark, _runs_by_file(spark, folder), out_root, "all-files",
+    J.write_report_partials(_runs_by_file(spark, folder), out_root,
                             names=(report,))
     history = T.read_table(spark, folder, T.HIT_HISTORY) if with_history else None
     days = J.partial_days(spark, out_root, report)
@@ -413,8 +413,8 @@ def write_partials(spark: SparkSession, folder: str) -> DataFrame:
     """Cache-hit partials of every run written twice, read back."""
     table = os.path.join(_work(spark, "partials"), "cache_hits")
     rows = _cache_hit_partials(spark, folder)
-    P.write_partial(spark, rows, table, "all-files")
-    P.write_partial(spark, rows, table, "all-files")
+    P.write_partial(rows, table)
+    P.write_partial(rows, table)
     return P.read_partial(spark, table, J.schema_of(spark, R.partial_schema(R.REPORTS["cache_hits"])))
 
 
@@ -424,7 +424,7 @@ def read_partials(spark: SparkSession, folder: str, day: str = "2025-06-03") ->
     table = os.path.join(_work(spark, "partials"), "cache_hits")
     rows = _cache_hit_partials(spark, folder)
     finished = rows.select("batch_id").distinct().where(~F.col("batch_id").endswith(".collect"))
-    P.write_partial(spark, rows, table, "all-files", committed=finished)
+    P.write_partial(rows, table, committed=finished)
     schema = J.schema_of(spark, R.partial_schema(R.REPORTS["cache_hits"]))
     return P.read_partial(spark, table, schema, [F.lit(day).cast("date")])
 
@@ -443,7 +443,7 @@ def append_bandwidth(spark: SparkSession, folder: str) -> DataFrame:
     out_root = _work(spark, "bandwidth")
     table = os.path.join(out_root, "bandwidth")
     if not TB.append_bandwidth(_bandwidth_by_file(spark, folder), table,
-                               os.path.join(out_root, "dead_letters"), "all-files"):
+                               os.path.join(out_root, "dead_letters")):
         raise RuntimeError("bandwidth rows went to the dead letters")
     return TB.read_bandwidth(spark, table)
 
@@ -525,7 +525,7 @@ def export_tables(spark: SparkSession, folder: str) -> DataFrame:
     written per table."""
     out_root = _work(spark, "export")
     reqs = _runs_by_file(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    J.write_report_partials(spark, reqs, out_root, "all-files")
+    J.write_report_partials(reqs, out_root)
     bw = R.compute(R.REPORTS["bandwidth_5min"], reqs)
     X.bandwidth_table(bw).write.parquet(os.path.join(out_root, "published", "cdn_daydetail"))
     reqs.unpersist()
@@ -592,6 +592,20 @@ def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
     return S.read_stream_lines(spark, out_root)
 
 
+def resume_report_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Bandwidth after the report stream went on from its group's saved offsets
+    and wrote the rows that earlier runs had failed to write."""
+    out_root = _work(spark, "resume-reports")
+    T.read_table(spark, folder, T.FAILED_ROWS).write.parquet(os.path.join(out_root, "dead_letters"))
+    dims = load_dimensions(spark, folder)
+    starts = S.saved_offsets(T.read_table(spark, folder, T.COMMIT_OFFSETS), "edge-reports")
+    _twice(lambda: S.stream_reports(spark, _message_stream(spark, folder), dims, out_root,
+                                    os.path.join(out_root, "checkpoint"), interval=None, starts=starts))
+    # A topic without a new message runs no micro-batch that would retry them.
+    J.replay_failed_bandwidth(spark, out_root)
+    return S.bandwidth_view(spark, out_root)
+
+
 def stream_archive(spark: SparkSession, folder: str) -> DataFrame:
     out_root = _work(spark, "stream-archive")
     registry = load_dimensions(spark, folder).registry
@@ -623,7 +637,7 @@ def run_daily(spark: SparkSession, folder: str) -> DataFrame:
     present is rebuilt in all eleven daily tables; returns the manifest."""
     out_root = _work(spark, "run-daily")
     reqs = _runs_by_file(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    J.write_report_partials(spark, reqs, out_root, "all-files")
+    J.write_report_partials(reqs, out_root)
     reqs.unpersist()
     days = J.partial_days(spark, out_root, "cache_hits")
     history = T.read_table(spark, folder, T.HIT_HISTORY)

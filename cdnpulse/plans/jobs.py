@@ -9,13 +9,14 @@ Layout under the output root::
 
     claims/            which run took which log file (report runs)
     done_runs/         report runs whose outputs are all written
-    partials/<report>/ day=/batch_id=/ per-run partial reports + _commits
-    bandwidth/         batch_id=/  five-minute bandwidth table
-    dead_letters/      batch_id=/  bandwidth rows whose write failed
+    partials/<report>/ version=/day=/  per-run partial reports + _published
+    bandwidth/         version=/day=/  five-minute bandwidth table + _published
+    dead_letters/      bandwidth rows whose write failed
     replayed/          batches replayed from the dead letters
+    replays/           rows of each replay between reading and writing
     quarantine/        batch_id=/  rejected lines with their reason
     unregistered_hosts/            text file of unregistered hosts
-    daily/<table>/     day=/       daily tables
+    daily/<table>/     version=/day=/  daily tables + _published
     archive/           day=/domain=/batch_id=/  raw-line archive
     archive_claims/    which archive run took which finished file
 """
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterable
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -140,13 +142,13 @@ def report_partials(requests: DataFrame, rules: Rules = DEFAULT_RULES,
             for name in names}
 
 
-def write_report_partials(spark: SparkSession, requests: DataFrame, out_root: str,
-                          run, rules: Rules = DEFAULT_RULES,
+def write_report_partials(requests: DataFrame, out_root: str,
+                          batch_ids: Iterable[str] = (), rules: Rules = DEFAULT_RULES,
                           names: tuple[str, ...] = R.PARTIAL_REPORTS) -> None:
-    """Write and commit the partial reports ``names`` of ``requests`` as run
-    ``run`` (a name, or a column naming each row's run)."""
+    """Write the partial reports ``names`` of ``requests``, replacing their
+    batches and those in ``batch_ids``."""
     for name, rows in report_partials(requests, rules, names).items():
-        P.write_partial(spark, rows, _path(out_root, "partials", name), run)
+        P.write_partial(rows, _path(out_root, "partials", name), batch_ids=batch_ids)
 
 
 def day_counts(rows: DataFrame, output: str) -> DataFrame:
@@ -154,12 +156,20 @@ def day_counts(rows: DataFrame, output: str) -> DataFrame:
         F.lit(output).alias("output"), "day", "rows")
 
 
+def replay_failed_bandwidth(spark: SparkSession, out_root: str) -> None:
+    """Retry the bandwidth rows that earlier runs could not write; rows that
+    fail again stay for the next call."""
+    TB.replay_dead_letters(spark, _path(out_root, "dead_letters"), _path(out_root, "bandwidth"),
+                           _path(out_root, "replayed"), _path(out_root, "replays", new_run_id()))
+
+
 def process_lines(spark: SparkSession, lines: DataFrame, dims: Dimensions, out_root: str,
                   batch_ids: list[str], rules: Rules = DEFAULT_RULES,
-                  write_hosts: bool = True) -> DataFrame:
+                  write_hosts: bool = True) -> tuple[int, bool]:
     """The body of a report run over ``lines`` carrying a ``batch_id``:
     quarantine, unregistered hosts, bandwidth, nine partials.  Returns the
-    manifest of the run's outputs.  Without ``write_hosts`` the run's hosts
+    number of unregistered hosts and whether the bandwidth rows reached their
+    table (else they are dead letters).  Without ``write_hosts`` the run's hosts
     are kept per batch (``batch_hosts/run=<batch>``) for a caller that
     maintains a cumulative list."""
     judged = judge_lines(lines, dims.registry, rules).persist(StorageLevel.MEMORY_AND_DISK)
@@ -179,14 +189,14 @@ def process_lines(spark: SparkSession, lines: DataFrame, dims: Dimensions, out_r
             bandwidth = R.compute(R.REPORTS["bandwidth_5min"], requests, rules,
                                   extra_keys=("batch_id",))
             written = TB.append_bandwidth(bandwidth, _path(out_root, "bandwidth"),
-                                          _path(out_root, "dead_letters"), F.col("batch_id"))
-            write_report_partials(spark, requests, out_root, F.col("batch_id"), rules)
+                                          _path(out_root, "dead_letters"), batch_ids)
+            write_report_partials(requests, out_root, batch_ids, rules)
             host_count = unregistered.count()
         finally:
             requests.unpersist()
     finally:
         judged.unpersist()
-    return run_manifest(spark, out_root, batch_ids, host_count, written)
+    return host_count, written
 
 
 def run_manifest(spark: SparkSession, out_root: str, batch_ids: list[str],
@@ -230,8 +240,7 @@ def run_reports(spark: SparkSession, log_folder: str, dims: Dimensions, out_root
     no file to take).
     """
     run_id = run_id or new_run_id()
-    TB.replay_dead_letters(spark, _path(out_root, "dead_letters"), _path(out_root, "bandwidth"),
-                           _path(out_root, "replayed"), _path(out_root, "replay-" + run_id))
+    replay_failed_bandwidth(spark, out_root)
     claims = claim_files(spark, log_folder, _path(out_root, "claims"), run_id)
     taken = [(r.stem, r.batch_id) for r in claims.collect()]
     done = done_runs(spark, _path(out_root, "done_runs"))
@@ -244,9 +253,11 @@ def run_reports(spark: SparkSession, log_folder: str, dims: Dimensions, out_root
     lines = read_logs(spark, [_path(log_folder, s + CLAIMED) for s, _ in taken])
     claimed = claims.withColumn("file_name", F.concat("stem", F.lit(CLAIMED)))
     lines = lines.join(sized_broadcast(claimed, MAX_BROADCAST_FILES), "file_name").drop("stem")
-    manifest = process_lines(spark, lines, dims, out_root, sorted({b for _, b in taken}), rules)
+    batch_ids = sorted({b for _, b in taken})
+    host_count, written = process_lines(spark, lines, dims, out_root, batch_ids, rules)
+    manifest = run_manifest(spark, out_root, batch_ids, host_count, written)
     manifest = _materialise(spark, manifest, out_root, run_id)
-    record_done(spark, _path(out_root, "done_runs"), sorted({b for _, b in taken}))
+    record_done(spark, _path(out_root, "done_runs"), batch_ids)
     finish_files(spark, log_folder, [s for s, _ in taken])
     return manifest
 
@@ -314,7 +325,7 @@ def run_daily(spark: SparkSession, out_root: str, days: list, history: DataFrame
     manifest = None
     for name in tables:
         path = _path(out_root, "daily", name)
-        TB.replace_days(daily_table(name, partials, history), path)
+        TB.replace_days(daily_table(name, partials, history), path, days)
         counts = day_counts(TB.read_days(spark, path, daily_schema(name), days), name)
         manifest = counts if manifest is None else manifest.unionByName(counts)
     return manifest

@@ -1,86 +1,32 @@
-"""Per-run partial reports with a commit log.
+"""Per-run partial reports.
 
-A partial table holds one report's rows of many runs, partitioned by event
-day and run (``day=.../run=...``); each row also carries its ``batch_id``
-(a run normally is one batch, but one write may carry many small batches,
-such as one per source file).  A run's rows become visible only after its
-batch ids are appended to the table's commit log, which happens after all
-of its rows are written; readers keep rows of committed batches only.
-Writing a run again overwrites its own ``(day, run)`` folders (dynamic
-partition overwrite), so a rewrite replaces the run instead of adding to it.
-The number of folders grows with days and runs, never with batches.
+A partial table holds one report's rows of many runs, filed by event day; each
+row carries the ``batch_id`` of its run.  A batch is replaced as one part of the
+table (:mod:`cdnpulse.sinks.versions`): its rows become visible together, and
+writing it again replaces all of them, also those of days it no longer has.
+Folders grow with writes and days, never with batches.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from cdnpulse.operators.lookups import sized_broadcast
-from cdnpulse.sinks.files import exists
+from cdnpulse.sinks.versions import read_parts, replace_parts
 
-COMMIT_LOG = "_commits"
-# Committed runs up to this many are broadcast to filter partial rows.
-MAX_BROADCAST_RUNS = 5_000_000
-COMMIT_SCHEMA = StructType([StructField("batch_id", StringType(), False),
-                            StructField("committed_at", TimestampNTZType(), True)])
 
-
-def commit_log_path(table: str) -> str:
-    return os.path.join(table, COMMIT_LOG)
-
-
-def write_rows(rows: DataFrame, table: str, run: Column | str) -> None:
-    """Write partial rows (with ``day`` and ``batch_id`` columns) as run
-    ``run`` (a name, or a column naming each row's run), replacing that
-    run's folders of the days they hold; the rows are not yet visible."""
-    run_col = F.lit(run) if isinstance(run, str) else run
-    (rows.withColumn("run", run_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day", "run").parquet(table))
-
-
-def commit(spark: SparkSession, table: str, batch_ids: DataFrame) -> None:
-    """Append the given batch ids (one column ``batch_id``) to the commit log."""
-    (batch_ids.select("batch_id").distinct()
-     .withColumn("committed_at", F.localtimestamp())
-     .write.mode("append").parquet(commit_log_path(table)))
-
-
-def write_partial(spark: SparkSession, rows: DataFrame, table: str, run: Column | str,
-                  committed: DataFrame | None = None) -> None:
-    """Write the rows as run ``run``, then commit their batches (or only
-    those in ``committed``).  The batches of a named run are read from what
-    was written, so its rows are computed once."""
-    write_rows(rows, table, run)
-    if committed is None and isinstance(run, str):
-        written = spark.read.schema("batch_id string, day date, run string").parquet(table)
-        committed = written.where(F.col("run") == run)
-    commit(spark, table, committed if committed is not None else rows)
-
-
-def committed_batches(spark: SparkSession, table: str) -> DataFrame:
-    path = commit_log_path(table)
-    if not exists(spark, path):
-        return spark.createDataFrame([], COMMIT_SCHEMA).select("batch_id")
-    return spark.read.schema(COMMIT_SCHEMA).parquet(path).select("batch_id").distinct()
+def write_partial(rows: DataFrame, table: str, committed: DataFrame | None = None,
+                  batch_ids: Iterable[str] = ()) -> None:
+    """Write partial rows (with ``day`` and ``batch_id``) and make their
+    batches visible, or only those in ``committed``.  Batches named in
+    ``batch_ids`` are replaced even if they have no rows now."""
+    replace_parts(rows, table, "batch_id", batch_ids, only=committed)
 
 
 def read_partial(spark: SparkSession, table: str, schema: StructType,
                  days: list | None = None) -> DataFrame:
-    """Rows of committed batches, read with the given schema (``day`` and
-    ``batch_id`` included); ``days`` prunes the day folders at the source.
-    The commit log has one row per run; it is broadcast within a bound."""
-    if not exists(spark, table):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).parquet(table)
-    if days is not None:
-        rows = rows.where(F.col("day").isin(*days))
-    return rows.join(sized_broadcast(committed_batches(spark, table), MAX_BROADCAST_RUNS),
-                     "batch_id", "left_semi") \
-        .select(*schema.fieldNames())
-
-
+    """Rows of completed batches, read with the given schema (``day`` and
+    ``batch_id`` included); ``days`` prunes the day folders at the source."""
+    return read_parts(spark, table, schema, "batch_id", days)

@@ -1,20 +1,23 @@
 """Daily tables and the five-minute bandwidth table.
 
-Daily tables are Parquet folders partitioned by ``day``; a job replaces
-whole days with dynamic partition overwrite, so days it does not touch keep
-their files.  The bandwidth table is partitioned by run (``run=...``) and
-its rows carry their ``batch_id``: writing a run replaces that run's
-folder, so replaying a half-written or repeated run never counts it twice.
-A replayed dead-letter batch is written as the run named by its batch id.  A batch whose write fails is saved to the
-dead-letter table, with its row count, for replay before the next run.
+Both are Parquet folders whose parts are replaced in one step
+(:mod:`cdnpulse.sinks.versions`): whole days of a daily table, whole batches of
+the bandwidth table.  Writing a batch again, after a stop or from the dead
+letters, therefore never counts it twice.  Bandwidth rows whose write fails are
+saved to the dead-letter table, with their batch's row count, for replay before
+the next run or micro-batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cdnpulse.sinks.files import exists
+from cdnpulse.sinks.versions import read_parts, replace_parts
 
 BANDWIDTH_COLUMNS = ("batch_id", "day", "domain", "mark", "service_id", "agent_id",
                      "user_id", "bucket", "node_ip", "bits", "miss_bits")
@@ -31,38 +34,32 @@ REPLAY_LOG_SCHEMA = "batch_id string, replayed_at timestamp_ntz"
 ROWS_PER_WRITE = 10_000
 
 
-def replace_days(rows: DataFrame, table: str) -> None:
-    """Replace the days present in ``rows`` in the daily table; other days
-    stay as they are."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(table))
+def replace_days(rows: DataFrame, table: str, days: Iterable = ()) -> None:
+    """Replace the days present in ``rows`` in the daily table, and those in
+    ``days`` even if they have no rows now; other days stay as they are."""
+    replace_parts(rows, table, "day", days)
 
 
 def read_days(spark: SparkSession, table: str, schema: str, days: list | None = None) -> DataFrame:
     """Rows of a daily table (of ``days`` only, pruned at the source), in
     the column order of ``schema``."""
-    rows = spark.read.schema(schema).parquet(table)
-    if days is not None:
-        rows = rows.where(F.col("day").isin(*days))
-    return rows.select(*[c.strip().split(" ")[0] for c in schema.split(", ")])
+    return read_parts(spark, table, StructType.fromDDL(schema), "day", days)
 
 
 # --------------------------------------------------------------------------
 # Bandwidth table
 
 
-def write_bandwidth(rows: DataFrame, table: str, run: F.Column | str) -> None:
-    """Replace run ``run`` (a name, or a column naming each row's run) with
-    ``rows`` (columns ``BANDWIDTH_COLUMNS``)."""
-    run_col = F.lit(run) if isinstance(run, str) else run
-    (rows.select(*BANDWIDTH_COLUMNS).withColumn("run", run_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", ROWS_PER_WRITE)
-     .partitionBy("run").parquet(table))
+def write_bandwidth(rows: DataFrame, table: str, batch_ids: Iterable[str] = ()) -> None:
+    """Replace the batches present in ``rows`` (columns ``BANDWIDTH_COLUMNS``),
+    and those in ``batch_ids`` even if they have no rows now."""
+    replace_parts(rows.select(*BANDWIDTH_COLUMNS), table, "batch_id", batch_ids,
+                  rows_per_file=ROWS_PER_WRITE)
 
 
-def read_bandwidth(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(BANDWIDTH_SCHEMA).parquet(table).select(*BANDWIDTH_COLUMNS)
+def read_bandwidth(spark: SparkSession, table: str, days: list | None = None) -> DataFrame:
+    """The bandwidth rows (of ``days`` only, pruned at the source)."""
+    return read_parts(spark, table, StructType.fromDDL(BANDWIDTH_SCHEMA), "batch_id", days)
 
 
 def save_dead_letters(rows: DataFrame, dead_letters: str) -> None:
@@ -75,12 +72,12 @@ def save_dead_letters(rows: DataFrame, dead_letters: str) -> None:
 
 
 def append_bandwidth(rows: DataFrame, table: str, dead_letters: str,
-                     run_id: F.Column | str) -> bool:
+                     batch_ids: Iterable[str] = ()) -> bool:
     """Write a run's bandwidth rows; on failure save them as dead letters.
     Returns whether the table write succeeded; raises when the rows can be
     neither written nor saved."""
     try:
-        write_bandwidth(rows, table, run_id)
+        write_bandwidth(rows, table, batch_ids)
         return True
     except Exception:
         try:
@@ -124,17 +121,18 @@ def replay_dead_letters(spark: SparkSession, dead_letters: str, table: str,
     """Write pending dead letters to the bandwidth table, replacing their
     batches, then record the batches as replayed.  Returns the rows written
     (none when nothing is pending).  If the write fails again, nothing is
-    recorded: the rows stay pending for the next attempt and none are returned.  ``staging`` is
-    a fresh folder for the rows between reading and writing."""
+    recorded: the rows stay pending for the next attempt and none are returned.
+    ``staging`` is a fresh folder for the rows between reading and writing."""
     if not exists(spark, dead_letters):
         return spark.createDataFrame([], BANDWIDTH_SCHEMA)
-    replay = latest_dead_letters(pending_dead_letters(spark, dead_letters, replay_log))
+    pending = pending_dead_letters(spark, dead_letters, replay_log)
+    if pending.isEmpty():
+        return spark.createDataFrame([], BANDWIDTH_SCHEMA)
+    replay = latest_dead_letters(pending)
     replay.write.mode("errorifexists").parquet(staging)
     rows = spark.read.schema(BANDWIDTH_SCHEMA).parquet(staging)
-    if rows.isEmpty():
-        return rows
     try:
-        write_bandwidth(rows, table, F.col("batch_id"))
+        write_bandwidth(rows, table)
     except Exception:
         return rows.limit(0)
     (rows.select("batch_id").distinct().withColumn("replayed_at", F.localtimestamp())

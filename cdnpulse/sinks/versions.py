@@ -1,0 +1,74 @@
+"""Tables whose parts (a day, or a run's batch) are replaced in one step.
+
+A write puts its rows into a folder of its own, ``version=<id>/day=<day>``, and
+then appends one small file to the table's ``_published`` log, which names the
+parts that now live there.  A reader takes every part from the version named
+last: it sees the old rows or the new ones, never neither, and nothing of a
+write that stopped early.  A part may be published without rows, which empties
+it.  Versions that no part uses any more can be deleted once no reader needs them.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+from collections.abc import Iterable
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cdnpulse.operators.lookups import sized_broadcast
+from cdnpulse.sinks.files import exists
+
+LOG_SCHEMA = "part string, version string"
+# The log of a table with up to this many parts is broadcast to its readers.
+MAX_BROADCAST_PARTS = 1_000_000
+
+
+def _log(table: str) -> str:
+    return os.path.join(table, "_published")
+
+
+def replace_parts(rows: DataFrame, table: str, part: str, named: Iterable = (),
+                  only: DataFrame | None = None, rows_per_file: int = 0) -> None:
+    """Replace the parts of ``table`` that occur in column ``part`` of
+    ``rows``, and those in ``named`` even if they have no rows.  With ``only``
+    (one column ``part``) just these are published; other rows stay unseen."""
+    spark = rows.sparkSession
+    version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    folder = os.path.join(table, f"version={version}")
+    (rows.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
+     .partitionBy("day").parquet(folder))
+    # Read from what was written, so the rows are computed once.
+    found = only if only is not None else spark.read.schema(rows.schema).parquet(folder)
+    parts = found.select(F.col(part).cast("string").alias("part"))
+    named = [(str(name),) for name in named]
+    if named:
+        parts = parts.union(spark.createDataFrame(named, "part string"))
+    # One file appears at once, however many parts it names.
+    (parts.distinct().withColumn("version", F.lit(version)).repartition(1)
+     .write.mode("append").parquet(_log(table)))
+
+
+def read_parts(spark: SparkSession, table: str, schema: StructType, part: str,
+               days: list | None = None) -> DataFrame:
+    """The published rows with the columns of ``schema``; ``days`` limits the
+    day folders that are read.  A table never written has no rows."""
+    if not exists(spark, _log(table)):
+        return spark.createDataFrame([], schema)
+    latest = (spark.read.schema(LOG_SCHEMA).parquet(_log(table))
+              .groupBy("part").agg(F.max("version").alias("version")))
+    rows = spark.read.schema(StructType(schema.fields).add("version", "string")).parquet(table)
+    if days is not None:
+        rows = rows.where(F.col("day").isin(*days))
+    if part == "day":
+        # At most one version a day is in use; their names prune the others.
+        if days is not None:
+            latest = latest.where(F.col("part").cast("date").isin(*days))
+        used = [r.version for r in latest.select("version").distinct().collect()]
+        rows = rows.where(F.col("version").isin(*used))
+    return (rows.withColumn("part", F.col(part).cast("string"))
+            .join(sized_broadcast(latest, MAX_BROADCAST_PARTS), ["part", "version"])
+            .select(*schema.fieldNames()))

@@ -21,6 +21,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cdnpulse.operators import reports as R
 from cdnpulse.operators.lookups import sized_broadcast
@@ -64,9 +65,9 @@ def as_log_lines(messages: DataFrame, batch_key: str) -> DataFrame:
 
 
 def _run(stream: DataFrame, body: Callable[[DataFrame, str], None], job_id: str,
-         checkpoint: str, interval: str | None) -> None:
-    """Run ``body(batch, batch_key)`` on each micro-batch; with no interval,
-    process what is available now and stop."""
+         checkpoint: str, interval: str | None) -> StreamingQuery:
+    """Run ``body(batch, batch_key)`` on each micro-batch and return the query,
+    to wait for or stop; with no interval, process what is available now first."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
         body(batch, f"{job_id}-{batch_id:010d}")
@@ -77,6 +78,7 @@ def _run(stream: DataFrame, body: Callable[[DataFrame, str], None], job_id: str,
     query = writer.start()
     if not interval:
         query.awaitTermination()
+    return query
 
 
 # --------------------------------------------------------------------------
@@ -85,16 +87,26 @@ def _run(stream: DataFrame, body: Callable[[DataFrame, str], None], job_id: str,
 
 def stream_reports(spark: SparkSession, messages: DataFrame, dims: Dimensions, out_root: str,
                    checkpoint: str, job_id: str = "reports", interval: str | None = REPORT_INTERVAL,
-                   rules: Rules = DEFAULT_RULES) -> None:
+                   rules: Rules = DEFAULT_RULES, starts: DataFrame | None = None,
+                   group_id: str = "edge-reports") -> StreamingQuery:
     """The report run on every micro-batch: quarantine, bandwidth, nine
-    partials and the cumulative unregistered-host list."""
+    partials and the cumulative unregistered-host list.
+
+    Each micro-batch first retries the bandwidth rows that could not be written
+    before, and saves the consumer group's next offsets (``offsets``) last.
+    ``starts`` (``topic, partition, offset``) is where a new stream begins; a
+    restarted one goes on from its checkpoint."""
 
     def body(batch: DataFrame, key: str) -> None:
+        J.replay_failed_bandwidth(spark, out_root)
         lines = as_log_lines(batch, key)
         J.process_lines(spark, lines, dims, out_root, [key], rules, write_hosts=False)
         _update_hosts(spark, out_root, key)
+        save_offsets(batch, os.path.join(out_root, "offsets"), group_id)
 
-    _run(messages, body, job_id, checkpoint, interval)
+    if starts is not None:
+        messages = from_offsets(messages, starts)
+    return _run(messages, body, job_id, checkpoint, interval)
 
 
 def _update_hosts(spark: SparkSession, out_root: str, key: str) -> None:
@@ -151,7 +163,7 @@ def bandwidth_view(spark: SparkSession, out_root: str) -> DataFrame:
 
 def stream_bandwidth(spark: SparkSession, messages: DataFrame, dims: Dimensions, out_root: str,
                      checkpoint: str, job_id: str = "bandwidth",
-                     interval: str | None = REPORT_INTERVAL, rules: Rules = DEFAULT_RULES) -> None:
+                     interval: str | None = REPORT_INTERVAL, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
     """Five-minute event-time bandwidth of each micro-batch appended under
     its batch key; read it through :func:`bandwidth_view`."""
     from cdnpulse.operators.requests import accepted_requests
@@ -161,10 +173,10 @@ def stream_bandwidth(spark: SparkSession, messages: DataFrame, dims: Dimensions,
         bw = R.compute(R.REPORTS["bandwidth_5min"], requests.withColumn("batch_id", F.lit(key)),
                        rules, extra_keys=("batch_id",))
         if not TB.append_bandwidth(bw, os.path.join(out_root, "bandwidth"),
-                                   os.path.join(out_root, "dead_letters"), key):
+                                   os.path.join(out_root, "dead_letters"), [key]):
             raise RuntimeError(f"bandwidth of batch {key} went to the dead letters")
 
-    _run(messages, body, job_id, checkpoint, interval)
+    return _run(messages, body, job_id, checkpoint, interval)
 
 
 # --------------------------------------------------------------------------
@@ -179,10 +191,12 @@ def saved_offsets(commit_log: DataFrame, group_id: str) -> DataFrame:
     return rows.groupBy("topic", "partition").agg(best.alias("offset"))
 
 
-def starting_offsets_json(starts: DataFrame) -> str:
-    """Kafka ``startingOffsets`` for the given starts (one row per
-    partition, a few hundred at most)."""
-    spec: dict[str, dict[str, int]] = {}
+def starting_offsets_json(starts: DataFrame, partitions: dict[str, int]) -> str:
+    """Kafka ``startingOffsets`` for the given starts (one row per partition, a
+    few hundred at most).  Kafka wants every partition listed, so ``partitions``
+    gives each topic's number of them; one without a start begins at its
+    earliest offset, which Kafka writes as -2."""
+    spec = {topic: {str(p): -2 for p in range(n)} for topic, n in partitions.items()}
     for r in starts.collect():
         spec.setdefault(r.topic, {})[str(r.partition)] = int(r.offset)
     return json.dumps(spec)
@@ -209,7 +223,7 @@ def save_offsets(batch: DataFrame, offsets_table: str, group_id: str) -> None:
 
 def stream_lines_from_offsets(spark: SparkSession, messages: DataFrame, starts: DataFrame,
                               out_root: str, checkpoint: str, group_id: str = "edge-reports",
-                              job_id: str = "resume", interval: str | None = REPORT_INTERVAL) -> None:
+                              job_id: str = "resume", interval: str | None = REPORT_INTERVAL) -> StreamingQuery:
     """Read message lines from the start offsets, write each batch's lines
     under its key, then save the offsets reached."""
     lines_table = os.path.join(out_root, "lines")
@@ -220,7 +234,7 @@ def stream_lines_from_offsets(spark: SparkSession, messages: DataFrame, starts:
          .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(lines_table))
         save_offsets(batch, offsets_table, group_id)
 
-    _run(from_offsets(messages, starts), body, job_id, checkpoint, interval)
+    return _run(from_offsets(messages, starts), body, job_id, checkpoint, interval)
 
 
 def read_stream_lines(spark: SparkSession, out_root: str) -> DataFrame:
@@ -234,7 +248,7 @@ def read_stream_lines(spark: SparkSession, out_root: str) -> DataFrame:
 
 def stream_archive(spark: SparkSession, messages: DataFrame, registry: DataFrame, out_root: str,
                    checkpoint: str, job_id: str = "archive",
-                   interval: str | None = ARCHIVE_INTERVAL) -> None:
+                   interval: str | None = ARCHIVE_INTERVAL) -> StreamingQuery:
     """Archive the raw lines of every micro-batch under day, domain and
     batch key; a replayed batch replaces its own files."""
     root = os.path.join(out_root, "archive")
@@ -243,13 +257,13 @@ def stream_archive(spark: SparkSession, messages: DataFrame, registry: DataFrame
         routed = route_archive(judge_lines(as_log_lines(batch, key), registry))
         A.write_archive(routed, root, batch_id=key)
 
-    _run(messages, body, job_id, checkpoint, interval)
+    return _run(messages, body, job_id, checkpoint, interval)
 
 
 def stream_unregistered_hosts(spark: SparkSession, messages: DataFrame, dims: Dimensions,
                               out_root: str, checkpoint: str, job_id: str = "hosts",
                               interval: str | None = REPORT_INTERVAL,
-                              rules: Rules = DEFAULT_RULES) -> None:
+                              rules: Rules = DEFAULT_RULES) -> StreamingQuery:
     """Keep the list of unregistered hosts served with status 200."""
     from cdnpulse.operators.requests import accepted_requests
 
@@ -259,12 +273,12 @@ def stream_unregistered_hosts(spark: SparkSession, messages: DataFrame, dims: Di
          .write.mode("overwrite").parquet(os.path.join(out_root, "batch_hosts", f"run={key}")))
         _update_hosts(spark, out_root, key)
 
-    _run(messages, body, job_id, checkpoint, interval)
+    return _run(messages, body, job_id, checkpoint, interval)
 
 
 def stream_rejects(spark: SparkSession, messages: DataFrame, registry: DataFrame, out_root: str,
                    checkpoint: str, job_id: str = "rejects",
-                   interval: str | None = REPORT_INTERVAL, rules: Rules = DEFAULT_RULES) -> None:
+                   interval: str | None = REPORT_INTERVAL, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
     """Per batch: keep rejected lines with their reason and count messages
     per outcome ('accepted', a reject reason, or 'no_value')."""
     from cdnpulse.operators.requests import quarantine
@@ -281,7 +295,7 @@ def stream_rejects(spark: SparkSession, messages: DataFrame, registry: DataFrame
          .option("partitionOverwriteMode", "dynamic").partitionBy("run")
          .parquet(os.path.join(out_root, "outcomes")))
 
-    _run(messages, body, job_id, checkpoint, interval)
+    return _run(messages, body, job_id, checkpoint, interval)
 
 
 def reject_counts(spark: SparkSession, out_root: str) -> DataFrame:

@@ -54,8 +54,8 @@ def test_partial_rewrite_replaces_run_and_uncommitted_is_hidden(spark):
     d = dt.date(2025, 6, 3)
     rows = spark.createDataFrame([("f1.log", d, "a.test", 1), ("f2.collect", d, "a.test", 2)], schema)
     done = rows.select("batch_id").where(~F.col("batch_id").endswith(".collect"))
-    P.write_partial(spark, rows, table, "run-1", committed=done)
-    P.write_partial(spark, rows, table, "run-1", committed=done)
+    P.write_partial(rows, table, committed=done)
+    P.write_partial(rows, table, committed=done)
     got = P.read_partial(spark, table, spark.createDataFrame([], schema).schema, [d]).collect()
     assert [(r.batch_id, r.requests) for r in got] == [("f1.log", 1)]
 

@@ -4,6 +4,7 @@ the topic is cut into micro-batches and across a restart."""
 from __future__ import annotations
 
 import collections
+import json
 import os
 import tempfile
 
@@ -101,3 +102,30 @@ def test_stream_reports_manifest_equals_batch(spark, sf_small):
     if hosts:
         want[("unregistered_hosts", None, hosts)] += 1
     assert _bag(catalog.stream_reports(spark, sf_small)) == want
+
+
+def test_resumed_reports_add_replayed_rows_to_the_messages_after_the_saved_offsets(spark, sf_small):
+    dims = catalog.load_dimensions(spark, sf_small)
+    starts = {}
+    for r in T.read_table(spark, sf_small, T.COMMIT_OFFSETS).where("group_id = 'edge-reports'").collect():
+        starts[r.topic, r.partition] = max(starts.get((r.topic, r.partition), (r.saved_at, r.offset)), (r.saved_at, r.offset))
+    skipped = [(topic, partition, offset) for (topic, partition), (_, offset) in starts.items()]
+    messages = T.read_table(spark, sf_small, T.LOG_MESSAGES)
+    for topic, partition, offset in skipped:
+        messages = messages.where(~((F.col("topic") == topic) & (F.col("partition") == partition) & (F.col("offset") < offset)))
+    lines = S.as_log_lines(messages, "batch").drop("batch_id")
+    streamed = R.compute(R.REPORTS["bandwidth_5min"], accepted_requests(lines, dims)).collect()
+    want = collections.Counter()
+    for r in streamed + TB.latest_dead_letters(T.read_table(spark, sf_small, T.FAILED_ROWS)).collect():
+        key = (r.day, r.domain, r.mark, r.service_id, r.agent_id, r.user_id, r.bucket, r.node_ip)
+        want[key, "bits"] += r.bits
+        want[key, "miss"] += r.miss_bits
+    got = {}
+    for r in catalog.resume_report_stream(spark, sf_small).collect():
+        got[tuple(r)[:8], "bits"], got[tuple(r)[:8], "miss"] = r.bits, r.miss_bits
+    assert skipped and got == dict(want)
+
+
+def test_start_offsets_name_every_partition(spark):
+    starts = spark.createDataFrame([("logs", 1, 7)], "topic string, partition int, offset bigint")
+    assert json.loads(S.starting_offsets_json(starts, {"logs": 3})) == {"logs": {"0": -2, "1": 7, "2": -2}}

@@ -1,0 +1,61 @@
+"""Days and batches are replaced in one step.  All rows are made up."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql.types import StructType
+
+from cdnpulse.sinks import partials, tables
+
+SCHEMA = "day date, domain string, hits bigint"
+D1, D2 = dt.date(2025, 6, 1), dt.date(2025, 6, 2)
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_emptied_day_reads_back_empty(spark, tmp_path):
+    table = str(tmp_path / "daily")
+    tables.replace_days(spark.createDataFrame([(D1, "a.test", 1), (D2, "a.test", 2)], SCHEMA), table)
+    tables.replace_days(spark.createDataFrame([], SCHEMA), table, [D1])
+    assert _rows(tables.read_days(spark, table, SCHEMA)) == [(D2, "a.test", 2)]
+
+
+def test_reader_keeps_the_old_day_while_it_is_replaced(spark, tmp_path):
+    table = str(tmp_path / "daily")
+    tables.replace_days(spark.createDataFrame([(D1, "a.test", 1)], SCHEMA), table)
+    reader = tables.read_days(spark, table, SCHEMA)
+    tables.replace_days(spark.createDataFrame([(D1, "a.test", 9)], SCHEMA), table)
+    assert _rows(reader) == [(D1, "a.test", 1)]
+    assert _rows(tables.read_days(spark, table, SCHEMA)) == [(D1, "a.test", 9)]
+
+
+def test_write_that_stops_before_publishing_is_unseen(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "daily")
+    tables.replace_days(spark.createDataFrame([(D1, "a.test", 1)], SCHEMA), table)
+    (spark.createDataFrame([(D1, "a.test", 5)], SCHEMA).write.partitionBy("day")
+     .parquet(f"{table}/version=99990101T000000000000-stopped"))
+    assert _rows(tables.read_days(spark, table, SCHEMA)) == [(D1, "a.test", 1)]
+
+
+def test_one_batch_is_replaced_alone_on_all_its_days(spark, tmp_path):
+    table, schema = str(tmp_path / "partial"), "batch_id string, " + SCHEMA
+    partials.write_partial(spark.createDataFrame(
+        [("b1", D1, "a.test", 1), ("b1", D2, "a.test", 2), ("b2", D1, "a.test", 3)], schema), table)
+    partials.write_partial(spark.createDataFrame([("b1", D2, "a.test", 7)], schema), table)
+    read = partials.read_partial(spark, table, StructType.fromDDL(schema))
+    assert _rows(read) == [("b1", D2, "a.test", 7), ("b2", D1, "a.test", 3)]
+    partials.write_partial(spark.createDataFrame([], schema), table, batch_ids=["b2"])
+    read = partials.read_partial(spark, table, StructType.fromDDL(schema))
+    assert _rows(read) == [("b1", D2, "a.test", 7)]
+
+
+def test_reading_one_day_reads_only_its_folders(spark, tmp_path):
+    table, schema = str(tmp_path / "partial"), "batch_id string, " + SCHEMA
+    partials.write_partial(spark.createDataFrame([("b1", D1, "a.test", 1), ("b2", D2, "a.test", 2)], schema), table)
+    read = partials.read_partial(spark, table, StructType.fromDDL(schema), [D2])
+    assert _rows(read) == [("b2", D2, "a.test", 2)]
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "day#" in plan.split("PartitionFilters: [")[1].split("]")[0]
