@@ -294,10 +294,9 @@ def approx_unique_clients(spark: SparkSession, folder: str) -> DataFrame:
 
 def domain_hash_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The 32-bit id of every reported domain and URL text."""
-    req = requests(spark, folder)
-    values = (req.select(F.lit("domain").alias("kind"), F.col("domain").alias("value"))
-              .unionByName(req.select(F.lit("url").alias("kind"), F.col("url").alias("value")))
-              .distinct())
+    named = F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("value"))
+                      for c in ("domain", "url")])
+    values = requests(spark, folder).select(F.explode(named).alias("v")).select("v.*").distinct()
     return values.withColumn("hash_id", C.java_string_hash(F.col("value")))
 
 
