@@ -1,13 +1,15 @@
 """Score texts with a bigram model over word classes.
 
-Words are counted over all training texts.  Exchange clustering sorts the most
-frequent words, and all other words grouped by their last two bytes, into
-classes so that classes predict each other well.  A text's probability is then
-the product of class transitions and of each word's probability in its class, so
-rare and unknown words still profit from their neighbours.
-
-Counts of frequent words travel to the tasks as one bounded table; the other
-words of a text meet their counts in a join.
+Words are counted over all training texts.  Exchange clustering sorts every
+word into a class so that classes predict each other well.  It starts from the
+most frequent words and from groups of words by their last two bytes; then each
+word moves by the classes of its own neighbours.  A text's probability is the
+product of class transitions and of each word's probability in its class, so
+rare words profit from their neighbours.  Only words never seen in training are
+classed by their ending.
+
+Counts and classes of frequent words travel to the tasks as one bounded table;
+the other words meet theirs in a join.  Spark's driver holds class totals only.
 """
 
 from __future__ import annotations
@@ -17,21 +19,30 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdnpulse.llm.lineage import checkpointed
 from cdnpulse.llm.textarrays import LOWER, find_words, span_hashes, text_blocks
+from cdnpulse.session import new_work_dir
 
 #: Words whose counts are sent to every task: at most so many.
 SHARED_WORDS = 200_000
-#: Units that are clustered: the end of a text, frequent words, endings, the rest.
+#: Units that are clustered first: the end of a text, frequent words, endings, the rest.
 CLUSTERED_WORDS, CLUSTERED_ENDINGS = 600, 422
 CLASSES = 64
 SWEEPS = 12
+#: Sweeps in which every word moves.
+WORD_SWEEPS = 3
+#: A word's neighbours are counted in cells: classes before it, then after it.
+#: Word hashes leave the bits of a cell free.
+CELL_BITS = 7
+CELLS = 2 * CLASSES
 #: Distinct words a task holds before it hands on their counts.
 HELD_WORDS = 500_000
+#: Neighbours a task gathers before it hands on their counts.
+HELD_NEIGHBOURS = 8_000_000
 BLOCK = 1 << 20
 
 
@@ -43,7 +54,7 @@ def _words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.nd
         words = find_words(data, at)
         last = data[words.end - 1].astype(np.int32) if len(data) else np.zeros(0, np.int32)
         before = np.where(words.end - words.start > 1, data[words.end - 2], 0).astype(np.int32) if len(data) else last
-        yield (row, span_hashes(data, words.start, words.end).view(np.int64), before << 8 | last, words.text, words.per_text)
+        yield (row, span_hashes(data, words.start, words.end).view(np.int64) & -CELLS, before << 8 | last, words.text, words.per_text)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -187,51 +198,204 @@ def cluster_units(pairs: np.ndarray, n_classes: int = CLASSES, sweeps: int = SWE
 
 
 @dataclass
-class ClassModel:
-    """Tables for scoring; logarithms are to base 10."""
-
-    units: Units
-    unit_class: np.ndarray
-    moves: np.ndarray  # log probability of a class after another
-    spread: np.ndarray  # log of what word counts in a class are divided by
-    shared_words: np.ndarray
-    shared_logs: np.ndarray
-    n_tokens: int
-    n_types: int
-    end_log: float
-
-
-def learn_classes(texts: DataFrame, vocabulary: DataFrame, n_texts: int) -> ClassModel:
-    """Model of ``texts`` (one column), whose word counts are ``vocabulary``."""
-    shared = most_frequent(vocabulary, SHARED_WORDS)
-    words, endings, counts = (shared[c].to_numpy() for c in ("word", "ending", "n"))
-    by_ending = vocabulary.groupBy("ending").agg(F.count("*").alias("types"), F.sum("n").alias("n")).toArrow()
-    types, tokens = np.zeros(1 << 16), np.zeros(1 << 16)
-    types[by_ending["ending"].to_numpy()], tokens[by_ending["ending"].to_numpy()] = by_ending["types"], by_ending["n"]
-    n_types, n_tokens = int(types.sum()) + (n_texts > 0), int(tokens.sum()) + n_texts
-
-    top = np.lexsort((words, -counts))[:CLUSTERED_WORDS]
-    types -= np.bincount(endings[top], minlength=1 << 16)
-    tokens -= np.bincount(endings[top], weights=counts[top], minlength=1 << 16)
-    rest = 1 + CLUSTERED_WORDS + CLUSTERED_ENDINGS
-    ending_unit = np.full(1 << 16, rest)
-    ending_unit[np.argsort(-tokens, kind="stable")[:CLUSTERED_ENDINGS]] = 1 + CLUSTERED_WORDS + np.arange(CLUSTERED_ENDINGS)
-    by_hash = np.argsort(words[top])
-    units = Units(words[top][by_hash], 1 + by_hash, ending_unit)
+class Shared:
+    """The frequent words in order of their hashes, with count and class."""
+
+    words: np.ndarray
+    counts: np.ndarray
+    classes: np.ndarray
+
+    def find(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each word, and whether it is there at all."""
+        if not len(self.words):
+            return np.zeros(len(word), np.int64), np.zeros(len(word), bool)
+        at = np.minimum(np.searchsorted(self.words, word), len(self.words) - 1)
+        return at, self.words[at] == word
+
+
+def _shared(classes: DataFrame) -> Shared:
+    found = most_frequent(classes, SHARED_WORDS)
+    words, counts, home = (found[c].to_numpy() for c in ("word", "n", "class"))
+    order = np.argsort(words)
+    return Shared(words[order], counts[order], home[order])
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept as Parquet in the shared work folder."""
+    path = new_work_dir(df.sparkSession, "classes")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _neighbours(block: tuple, shared: Shared) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word of a block once for the token before it and once for the one
+    after it: ``word | side``, that token's class, and its word where the class
+    is not shared (class -1)."""
+    _, word, _, _, per_text = block
+    at, hit = shared.find(word)
+    home = np.where(hit, shared.classes[at], -1) if len(shared.words) else np.full(len(word), -1)
+    (words, _), (homes, _) = _chained(word, per_text), _chained(home, per_text)
+    inside = np.ones(len(words), bool)
+    inside[np.concatenate(([0], np.cumsum(per_text + 1)))] = False
+    here = np.flatnonzero(inside)
+    return (np.concatenate([words[here], words[here] | CLASSES]),
+            np.concatenate([homes[here - 1], homes[here + 1]]), np.concatenate([words[here - 1], words[here + 1]]))
+
+
+def count_shared_neighbours(texts: DataFrame, shared: Shared) -> DataFrame:
+    """``word, cells``: how often the classes of frequent words stand beside each
+    word.  A cell is ``count << 7 | side | class``; a word can have many rows."""
+    sent = texts.sparkSession.sparkContext.broadcast(shared)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+
+        def out() -> pa.RecordBatch:
+            keys, n = np.unique(np.concatenate(held), return_counts=True)
+            word = keys & -CELLS
+            first = np.flatnonzero(np.diff(word, prepend=~word[:1]))
+            cells = pa.array((n << CELL_BITS | keys & CELLS - 1).astype(np.int32))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(word[first]), pa.ListArray.from_arrays(pa.array(np.append(first, len(keys)), pa.int32()), cells)],
+                ["word", "cells"])
+
+        for batch in batches:
+            for block in _words(batch.column(0)):
+                key, home, _ = _neighbours(block, sent.value)
+                held.append((key | home)[home >= 0])
+                if sum(map(len, held)) > HELD_NEIGHBOURS:
+                    yield out()
+                    held = []
+        if held:
+            yield out()
+
+    return texts.mapInArrow(count, "word long, cells array<int>")
+
 
+def list_rare_neighbours(texts: DataFrame, shared: Shared) -> DataFrame:
+    """``rare, key``: every other word with ``word | side`` of each word beside it."""
+    sent = texts.sparkSession.sparkContext.broadcast(shared)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in _words(batch.column(0)):
+                key, home, other = _neighbours(block, sent.value)
+                yield pa.RecordBatch.from_arrays([pa.array(other[home < 0]), pa.array(key[home < 0])], ["rare", "key"])
+
+    return texts.mapInArrow(find, "rare long, key long")
+
+
+def move_words(classes: DataFrame, neighbours: DataFrame, joint: np.ndarray) -> DataFrame:
+    """Every word of ``classes`` in the class where its neighbours make the class
+    bigrams ``joint`` likeliest.  Rows without a word hold the new bigram totals:
+    the pair of classes as ``class`` and its count as ``n``."""
+    logs, size = np.log(joint + 0.5), np.log(joint.sum(axis=1) + 0.5) + np.log(joint.sum(axis=0) + 0.5)
+    gains = np.concatenate([logs, logs.T]) - size / 2  # every word has as many neighbours before as after it
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((CLASSES, CLASSES))
+
+        def placed(rows: pa.Table) -> pa.RecordBatch:
+            word, lists = rows["word"].to_numpy(), rows["cells"].combine_chunks()
+            first = np.flatnonzero(np.diff(word, prepend=~word[:1]))
+            owner = np.repeat(np.cumsum(np.diff(word, prepend=word[:1]) != 0), pc.fill_null(pc.list_value_length(lists), 0))
+            cells = lists.flatten().to_numpy()
+            counts = np.bincount(owner * CELLS + (cells & CELLS - 1), weights=cells >> CELL_BITS,
+                                 minlength=len(first) * CELLS).reshape(-1, CELLS)
+            new = 1 + np.argmax((counts @ gains)[:, 1:], axis=1)
+            member = np.eye(CLASSES)[new]
+            totals[:] += counts[:, :CLASSES].T @ member + member.T @ counts[:, CLASSES:]
+            ending, n = (np.maximum.reduceat(pc.fill_null(rows[c], 0).to_numpy(), first) for c in ("ending", "n"))
+            return pa.RecordBatch.from_arrays([pa.array(word[first]), pa.array(ending, pa.int32()), pa.array(n, pa.int64()),
+                                               pa.array(new, pa.int32())], ["word", "ending", "n", "class"])
+
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            held = rows if held is None else pa.concat_tables([held, rows])
+            word = held["word"].to_numpy()
+            whole = int(np.searchsorted(word, word[-1])) if len(word) else 0  # the last word may go on
+            if whole:
+                yield placed(held.slice(0, whole))
+                held = held.slice(whole)
+        if held is not None and len(held):
+            yield placed(held)
+        pair = np.flatnonzero(totals)
+        none = pa.nulls(len(pair), pa.int64())
+        yield pa.RecordBatch.from_arrays([none, none.cast(pa.int32()), pa.array(totals.ravel()[pair].astype(np.int64)),
+                                          pa.array(pair, pa.int32())], ["word", "ending", "n", "class"])
+
+    rows = classes.select("word", "ending", "n", F.lit(None).cast("array<int>").alias("cells")).unionByName(
+        neighbours, allowMissingColumns=True)
+    return rows.repartition("word").sortWithinPartitions("word").mapInArrow(move, "word long, ending int, n long, class int")
+
+
+def cluster_words(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``word, ending, n, class`` for every word of ``vocabulary``.
+
+    Exchange clustering of the most frequent words and of endings gives each word
+    its first class.  Then all words move to their best class, sweep by sweep."""
+    top = vocabulary.orderBy(F.desc("n"), "word").limit(CLUSTERED_WORDS).toArrow()
+    words, counts, endings = (top[c].to_numpy() for c in ("word", "n", "ending"))
+    by_ending = vocabulary.groupBy("ending").agg(F.sum("n").alias("n")).toArrow()
+    tokens = np.zeros(1 << 16)
+    tokens[by_ending["ending"].to_numpy()] = by_ending["n"]
+    tokens -= np.bincount(endings, weights=counts, minlength=1 << 16)
+    ending_unit = np.full(1 << 16, 1 + CLUSTERED_WORDS + CLUSTERED_ENDINGS)
+    ending_unit[np.argsort(-tokens, kind="stable")[:CLUSTERED_ENDINGS]] = 1 + CLUSTERED_WORDS + np.arange(CLUSTERED_ENDINGS)
+    by_hash = np.argsort(words)
+    units = Units(words[by_hash], 1 + by_hash, ending_unit)
     pairs = count_pairs(texts, units)
     unit_class = cluster_units(pairs)
     member = np.eye(CLASSES)[unit_class]
-    joint = member.T @ pairs @ member + 0.5
-    unit_types, unit_tokens = np.zeros(units.size), np.zeros(units.size)
-    unit_types[1:1 + len(top)], unit_tokens[1:1 + len(top)] = 1, counts[top]
-    unit_types += np.bincount(ending_unit, weights=types, minlength=units.size)
-    unit_tokens += np.bincount(ending_unit, weights=tokens, minlength=units.size)
-    # Each class keeps the weight of half a count for words never seen.
-    spread = np.log10(member.T @ unit_tokens + 0.5 * (member.T @ unit_types + 1))
-    order = np.argsort(words)
-    return ClassModel(units, unit_class, np.log10(joint / joint.sum(axis=1, keepdims=True)), spread,
-                      words[order], np.log10(counts[order] + 0.5), n_tokens, n_types, float(np.log10(n_texts + 0.5)))
+    joint = member.T @ pairs @ member
+
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            home = unit_class[units.of(batch.column(0).to_numpy(), batch.column(1).to_numpy())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(home, pa.int32())], ["word", "ending", "n", "class"])
+
+    classes = _stored(vocabulary.select("word", "ending", "n").mapInArrow(start, "word long, ending int, n long, class int"))
+    shared = _shared(classes)
+    rare = _stored(list_rare_neighbours(texts, shared))
+    for _ in range(WORD_SWEEPS):
+        # No frequent word is among the rare ones, so no key of this join is hot.
+        key = F.col("key").bitwiseOR(F.col("class").cast("long"))
+        others = rare.join(classes.select(F.col("word").alias("rare"), "class"), "rare").select(
+            key.bitwiseAND(F.lit(-CELLS)).alias("word"),
+            F.array((key.bitwiseAND(F.lit(CELLS - 1)) + CELLS).cast("int")).alias("cells"))
+        moved = _stored(move_words(classes, count_shared_neighbours(texts, shared).unionByName(others), joint))
+        classes = moved.where("word is not null")
+        joint = np.zeros(CLASSES * CLASSES)
+        for pair, n in moved.where("word is null").groupBy("class").agg(F.sum("n")).collect():
+            joint[pair] = n
+        joint = joint.reshape(CLASSES, CLASSES)
+        shared = _shared(classes)
+    return classes
+
+
+def count_moves(chains: DataFrame) -> np.ndarray:
+    """How often each class follows each other one in ``chain``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            chain, _ = _joined(batch.column(0))
+            pairs += np.bincount(chain[:-1] * CLASSES + chain[1:], minlength=CLASSES * CLASSES)
+        found = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(pairs[found])], ["pair", "n"])
+
+    out = np.zeros(CLASSES * CLASSES)
+    for pair, n in chains.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
+        out[pair] = n
+    return out.reshape(CLASSES, CLASSES)
+
+
+def _joined(chains: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of all texts in one chain that starts with a text's end, and the
+    number of tokens of each text."""
+    return (np.frombuffer(b"\0" + b"".join(chains.to_pylist()), np.uint8).astype(np.int64),
+            pc.binary_length(chains).to_numpy(zero_copy_only=False))
 
 
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -244,46 +408,85 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     null ids included; a null text is empty.  Without training rows every token
     counts as unknown.  Other columns are left out."""
     learn = docs.where(training).select(F.col(text).alias("text"))
-    vocabulary = checkpointed(count_words(learn))
-    model = learn_classes(learn, vocabulary, learn.count())
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m, row_number = shared.value, TaskContext.get().partitionId() << 40
+    n_texts = learn.count()
+    classes = cluster_words(learn, _stored(count_words(learn)))
+    shared = _shared(classes)
+    types, tokens = np.zeros(CLASSES), np.zeros(CLASSES)
+    for home, n_words, n in classes.groupBy("class").agg(F.count("*"), F.sum("n")).collect():
+        types[home], tokens[home] = n_words, n
+    # A word never seen goes where most words of its ending are.
+    ending_class = np.full(1 << 16, max(1, int(np.argmax(types))))
+    usual = classes.groupBy("ending", "class").count().groupBy("ending").agg(F.max(F.struct("count", "class"))["class"])
+    for ending, home in usual.collect():
+        ending_class[ending] = home
+    sent = docs.sparkSession.sparkContext.broadcast((shared, np.log10(shared.counts + 0.5), ending_class))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (frequent, log_counts, by_ending), row_number = sent.value, TaskContext.get().partitionId() << 40
         for batch in batches:
             for row, word, ending, text_of, per_text in _words(batch.column(1)):
                 n = len(per_text)
-                chain, owner = _chained(m.units.of(word, ending), per_text)
-                classes = m.unit_class[chain]
-                # Unit 0 is the only one of its class, so its word costs nothing.
-                moves = np.bincount(owner, weights=m.moves[classes[:-1], classes[1:]], minlength=n)
-                moves -= np.bincount(owner, weights=np.where(chain[1:] > 0, m.spread[classes[1:]], 0), minlength=n)
-                at = np.minimum(np.searchsorted(m.shared_words, word), max(len(m.shared_words) - 1, 0))
-                hit = m.shared_words[at] == word if len(m.shared_words) else np.zeros(len(word), bool)
-                logs = np.bincount(text_of[hit], weights=m.shared_logs[at[hit]], minlength=n)
-                known = np.bincount(text_of[hit], minlength=n)
-                rare = word[~hit]
-                per_row = np.bincount(text_of[~hit], minlength=n)
+                at, hit = frequent.find(word)
+                home = by_ending[ending]
+                home[hit] = frequent.classes[at[hit]]
+                raw = _chained(home, per_text)[0][1:].astype(np.uint8).tobytes()
+                stops = np.cumsum(per_text + 1)
+                place = np.arange(len(word)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
+                bounds = pa.array(np.concatenate(([0], np.cumsum(np.bincount(text_of[~hit], minlength=n)))), pa.int32())
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(row, n), pa.array(row_number + np.arange(n)), pa.array(per_text + 1),
-                    pa.array(known), pa.array(logs.astype(np.float64)), pa.array(moves.astype(np.float64)),
-                    pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(per_row))), pa.int32()), pa.array(rare)),
-                ], ["doc_id", "row", "n_tokens", "known", "logs", "moves", "rare"])
+                    batch.column(0).slice(row, n), batch.column(2).slice(row, n), pa.array(row_number + np.arange(n)),
+                    pa.array(np.bincount(text_of[hit], minlength=n)),
+                    pa.array(np.bincount(text_of[hit], weights=log_counts[at[hit]], minlength=n).astype(np.float64)),
+                    pa.array([raw[a:b] for a, b in zip(stops - per_text - 1, stops)], pa.binary()),
+                    pa.ListArray.from_arrays(bounds, pa.array(word[~hit])),
+                    pa.ListArray.from_arrays(bounds, pa.array(place[~hit], pa.int64())),
+                ], ["doc_id", "training", "row", "known", "logs", "chain", "rare", "place"])
                 row_number += n
 
-    pair = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    id_type = pair.schema["doc_id"].dataType.simpleString()
-    scored = checkpointed(pair.mapInArrow(
-        score, f"doc_id {id_type}, row long, n_tokens long, known long, logs double, moves double, rare array<long>"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    coded = _stored(rows.mapInArrow(encode, f"doc_id {id_type}, training boolean, row long, known long, logs double, "
+                                            "chain binary, rare array<long>, place array<long>"))
 
     # No frequent word is left among the rare ones, so no key of this join is hot.
-    rare = scored.select("row", F.explode("rare").alias("word")).join(vocabulary.select("word", "n"), "word")
-    rare = rare.groupBy("row").agg(F.sum(F.log10(F.col("n") + 0.5)).alias("rare_logs"), F.count("*").alias("rare_known"))
+    rare = coded.select("row", F.explode(F.arrays_zip("rare", "place")).alias("r")).select("row", "r.place", F.col("r.rare").alias("word"))
+    rare = rare.join(classes.select("word", "n", "class"), "word").groupBy("row").agg(
+        F.sum(F.log10(F.col("n") + 0.5)).alias("rare_logs"), F.count("*").alias("rare_known"),
+        F.collect_list(F.col("place") * CLASSES + F.col("class")).alias("put"))
     unknown = F.size("rare") - F.coalesce("rare_known", F.lit(0))
     logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) + unknown * float(np.log10(0.5))
-    base_spread = float(np.log10(model.n_tokens + 0.5 * (model.n_types + 1)))
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0)) + int(model.n_tokens > 0)).alias("n_known"),
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
-        (logs + model.end_log - F.col("n_tokens") * base_spread).alias("base_score"),
-        (logs + F.col("moves")).alias("score"))
+    joined = coded.join(rare, "row", "left").select(
+        "doc_id", "training", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("known"), logs.alias("logs"), "chain", "put")
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chain, size = _joined(batch.column(4))
+            put, per_text = batch.column(5).flatten().to_numpy(), pc.fill_null(pc.list_value_length(batch.column(5)), 0)
+            chain[1 + np.repeat(np.cumsum(size) - size, per_text) + put // CLASSES] = put % CLASSES
+            raw, stops = chain[1:].astype(np.uint8).tobytes(), np.cumsum(size)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:4], pa.array([raw[a:b] for a, b in zip(stops - size, stops)], pa.binary())],
+                ["doc_id", "training", "known", "logs", "chain"])
+
+    filled = _stored(joined.mapInArrow(fill, f"doc_id {id_type}, training boolean, known long, logs double, chain binary"))
+    joint = count_moves(filled.where("training").select("chain")) + 0.5
+    moves = np.log10(joint / joint.sum(axis=1, keepdims=True))
+    # Each class keeps the weight of half a count for words never seen.  The end
+    # of a text is the only token of its class, so it costs nothing there.
+    moves[:, 1:] -= np.log10(tokens + 0.5 * (types + 1))[1:]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chain, size = _joined(batch.column(3))
+            total = np.bincount(np.repeat(np.arange(len(size)), size), weights=moves[chain[:-1], chain[1:]], minlength=len(size))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(size, pa.int64()), pa.array(total.astype(np.float64))],
+                                             ["doc_id", "known", "logs", "n_tokens", "moves"])
+
+    n_tokens, n_types = int(tokens.sum()) + n_texts, int(types.sum()) + (n_texts > 0)
+    base_spread = float(np.log10(n_tokens + 0.5 * (n_types + 1)))
+    scored = filled.select("doc_id", "known", "logs", "chain").mapInArrow(
+        score, f"doc_id {id_type}, known long, logs double, n_tokens long, moves double")
+    return scored.select(
+        "doc_id", "n_tokens", (F.col("known") + int(n_tokens > 0)).alias("n_known"), F.lit(n_tokens).cast("long").alias("train_tokens"),
+        (F.col("logs") + float(np.log10(n_texts + 0.5)) - F.col("n_tokens") * base_spread).alias("base_score"),
+        (F.col("logs") + F.col("moves")).alias("score"))

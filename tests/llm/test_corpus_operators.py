@@ -180,3 +180,17 @@ def test_class_model_beats_word_counts_on_held_out_texts(spark):
     scored = classlm.score_texts(_docs(spark, texts), F.col("doc_id") % 4 != 0).where("doc_id % 4 = 0")
     total = scored.agg(F.sum("score"), F.sum("base_score")).first()
     assert total[0] > total[1]
+
+
+def test_every_word_is_classed_by_its_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(classlm, "SHARED_WORDS", 300)  # so that most words meet their class in a join
+    random.seed(4)
+    nouns, verbs = [f"n{k}xx" for k in range(1500)], [f"v{k}xx" for k in range(1500)]  # all of one ending
+    texts = _docs(spark, [" ".join(random.choice(verbs if k % 2 else nouns) for k in range(40)) for _ in range(1500)]).select("text")
+    found = classlm.cluster_words(texts, classlm.count_words(texts)).toArrow()
+    home = dict(zip(found["word"].to_pylist(), found["class"].to_pylist()))
+    assert len(home) == 3000
+    [(_, words, *_)] = classlm._words(texts.sparkSession.createDataFrame([(" ".join(nouns + verbs),)], "text string").toArrow()["text"].chunk(0))
+    used = [collections.Counter(home[w] for w in part) for part in (words[:1500].tolist(), words[1500:].tolist())]
+    mixed = sum(min(used[0][c], used[1][c]) for c in range(classlm.CLASSES))
+    assert mixed < 30
