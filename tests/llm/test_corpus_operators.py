@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cdnpulse.llm import (classlm, language, mixing, packing, preferences, quality, sharding, similarity, spotsigs,
                           toxicity)
 
@@ -152,6 +153,16 @@ def test_rates_meet_targets(spark):
         assert (rate >= 0).all() and np.abs((p * (rate * tokens)[:, None]).sum(axis=0) - targets).max() < 0.05 * tokens.sum()
 
 
+def test_mixing_stage_keeps_the_total_and_repeats_scarce_languages(spark):
+    texts = [f"the cat and the dog {k}" for k in range(600)] + [f"le chat et le chien {k}" for k in range(12)]
+    docs = _docs(spark, texts, langs=["en"] * 600 + ["fr"] * 12)
+    mixed = corpus_pipeline.mix_to_shares(spark, docs, "")
+    assert mixed.columns == docs.columns
+    rows = mixed.collect()
+    assert 0.9 * len(texts) < len(rows) < 1.1 * len(texts)
+    assert sum(r.lang == "fr" for r in rows) > 20
+
+
 def test_preference_pairs_share_their_prompt_once(spark):
     # Invented chat turns for this test.
     turns = [(1, side, 0, "user", "Hi") for side in ("chosen", "rejected")] + [
