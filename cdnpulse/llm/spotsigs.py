@@ -2,7 +2,9 @@
 
 Articles and the like occur all over running text but hardly in menus and other
 page furniture.  The content words after each such anchor form a chain, and the
-distinct chains of a text, hashed, are its signatures.  Texts are compared by
+distinct chains of a text, hashed, are its signatures.  Where anchors are rare
+for a text's length, chains begin at every content word, so that one shared
+sentence never stands for a whole text.  Texts are compared by
 the Jaccard likeness of their signatures; sets of too different length cannot
 be alike, so they are never compared.
 """
@@ -20,21 +22,34 @@ ANCHORS = ["a", "an", "the", "is", "was", "to", "un", "une", "le", "les", "est",
 #: Further common words, which are no content words either.
 COMMON = ["and", "of", "in", "for", "it", "that", "et", "en", "que", "du", "und", "den", "von", "zu", "y", "de", "la"]
 CHAIN_WORDS = 2
+#: A text has few chains if it has fewer than so many and one more for each so many words.
+LEAST_CHAINS, WORDS_PER_CHAIN = 3, 20
 GAP = "  "  # between words, so that neighbouring words never share a blank
 
 
 def signatures(text: Column) -> Column:
-    """Sorted distinct 32-bit signatures of a whole text.  A text without an
-    anchor has its single words instead; a null text counts as empty."""
+    """Sorted distinct 32-bit signatures of a whole text.  A text with few chains
+    for its length has those of all its content words too; a null text counts as
+    empty."""
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", GAP), F.lit(" "))
     content = F.regexp_replace(words, f"(?<= )(?:{'|'.join(COMMON)}) {{1,2}}", "")
     parts = F.split(content, f" (?:{'|'.join(ANCHORS)}) ")
     chains = F.transform(F.slice(parts, 2, 1 << 30), lambda p: F.substring_index(F.ltrim(p), GAP, CHAIN_WORDS))
     chains = F.filter(chains, lambda c: c != "")
-    hashed = F.transform(F.when(F.size(chains) > 0, chains).otherwise(F.split(F.trim(words), GAP)), lambda c: F.hash(F.rtrim(c)))
+    each = F.split(F.trim(words), GAP)
+    few = F.size(chains) < LEAST_CHAINS + F.size(each) / WORDS_PER_CHAIN
+    hashed = F.transform(F.when(few, F.concat(chains, _content_chains(each))).otherwise(chains), lambda c: F.hash(F.rtrim(c)))
     return F.array_sort(F.array_distinct(hashed))
 
 
+def _content_chains(words: Column) -> Column:
+    """Each content word with the next one; the last stands alone.  If all words
+    are common ones, they count as content."""
+    content = F.filter(words, lambda w: ~w.isin(*ANCHORS, *COMMON))
+    content = F.when(F.size(content) > 0, content).otherwise(words)
+    return F.zip_with(content, F.slice(content, 2, 1 << 30), lambda a, b: F.concat_ws(GAP, a, b))
+
+
 def as_fingerprint(found: Column) -> Column:
     """Signatures as one string of eight hexadecimal digits each."""
     return F.array_join(F.transform(found, lambda s: F.lpad(

@@ -184,6 +184,13 @@ def test_similar_fingerprints_equal_brute_force(spark):
     assert got == want
 
 
+def test_one_shared_sentence_is_no_whole_fingerprint(spark):
+    texts = [" ".join(f"{w}{k}" for k in range(n)) + " under the licence terms" for w, n in (("red", 90), ("blue", 60), ("red", 89))]
+    a, b, c = (set(r[0]) for r in _docs(spark, texts).orderBy("doc_id").select(spotsigs.signatures(F.col("text"))).collect())
+    assert a & b and len(a & b) < 0.1 * len(a | b)
+    assert len(a & c) > 0.9 * len(a | c)
+
+
 def test_class_model_beats_word_counts_on_held_out_texts(spark):
     random.seed(1)
     nouns, verbs = [f"noun{k}s" for k in range(60)], [f"verb{k}ed" for k in range(60)]
