@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdnpulse.llm import classlm, language, mixing, packing, quality, sharding, similarity, spotsigs, toxicity
+from cdnpulse.llm import classlm, language, mixing, packing, quality, sharding, similarity, spotsigs, toxicity, whitening
 
 N_SHARDS = 24
 
@@ -118,3 +118,12 @@ def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate component of every document: documents are linked when
     their sets of five-word shingles are alike by three quarters."""
     return similarity.link_documents(_documents(spark, folder)).select("doc_id", "n_shingles", "component_id")
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, on a grid of steps of
+    1/64.  Vectors with a missing or non-finite entry are left out."""
+    finite = F.forall("embedding", lambda c: c.isNotNull() & (F.abs(c) < float("inf")))  # not-a-number is above infinity
+    grid = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet").where(finite).select("vec_id", grid.alias("grid"))
+    return whitening.whiten(rows, "vec_id", "grid").withColumnRenamed("key", "vec_id")
