@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdnpulse.llm import classlm, language, mixing, packing, quality, sharding, similarity, spotsigs, toxicity, whitening
+from cdnpulse.llm import classlm, language, mixing, packing, puquality, quality, sharding, similarity, spotsigs, toxicity, whitening
 
 N_SHARDS = 24
 
@@ -127,3 +127,13 @@ def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     grid = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
     rows = spark.read.parquet(f"{folder}/embeddings.parquet").where(finite).select("vec_id", grid.alias("grid"))
     return whitening.whiten(rows, "vec_id", "grid").withColumnRenamed("key", "vec_id")
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from two thirds of them, of which
+    only some good ones are named."""
+    docs = _documents(spark, folder)
+    good = spark.read.parquet(f"{folder}/labels.parquet").where((F.col("quality") == 1) & ~_held_out(3, 1)).select("doc_id")
+    model = puquality.learn_quality(docs.where(~_held_out(3, 1)), good)
+    return (docs.select("doc_id", _held_out(3, 1).alias("held_out"), puquality.quality_score(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
