@@ -23,7 +23,7 @@ from cdnpulse.plans import jobs as J
 from cdnpulse.session import new_work_dir
 from cdnpulse.sinks import archive as A
 from cdnpulse.sinks import hosts as H
-from cdnpulse.sinks import partials as P
+from cdnpulse.sinks import runs as RN
 from cdnpulse.sinks import tables as TB
 from cdnpulse.sinks.forward import FolderListClient, forward_lines as forward
 from cdnpulse.streaming import jobs as S
@@ -38,6 +38,9 @@ from cdnpulse.rules import DEFAULT_RULES
 from cdnpulse.sources import dimensions as D
 from cdnpulse.sources.logs import message_lines, spread_lines
 
+# Runs that the lines are split into where a query needs several.
+N_RUNS = 4
+
 
 # --------------------------------------------------------------------------
 # Inputs
@@ -53,15 +56,14 @@ def load_dimensions(spark: SparkSession, folder: str) -> Dimensions:
     return Dimensions(registry, nodes, ranges)
 
 
-def log_lines(spark: SparkSession, folder: str) -> DataFrame:
+def log_lines(spark: SparkSession, folder: str, table: str = T.LOG_LINES) -> DataFrame:
     """The raw lines of ``folder``, spread over the cores for parsing."""
-    return spread_lines(
-        T.read_table(spark, folder, T.LOG_LINES).select("file_name", "line_no", "value"))
+    return spread_lines(T.read_table(spark, folder, table).select("file_name", "line_no", "value"))
 
 
-def requests(spark: SparkSession, folder: str, keep_raw_line: bool = False) -> DataFrame:
+def requests(spark: SparkSession, folder: str, keep_raw_line: bool = False, table: str = T.LOG_LINES) -> DataFrame:
     """The request fact over all lines of ``folder``."""
-    return accepted_requests(log_lines(spark, folder), load_dimensions(spark, folder),
+    return accepted_requests(log_lines(spark, folder, table), load_dimensions(spark, folder),
                              DEFAULT_RULES, keep_raw_line)
 
 
@@ -317,19 +319,26 @@ def _work(spark: SparkSession, label: str) -> str:
     return new_work_dir(spark, label)
 
 
-def _runs_by_file(spark: SparkSession, folder: str) -> DataFrame:
+def _runs_by_file(spark: SparkSession, folder: str, table: str = T.LOG_LINES) -> DataFrame:
     """The request fact with each source file as one run (``batch_id``)."""
-    return requests(spark, folder).withColumn("batch_id", F.col("file_name"))
+    return requests(spark, folder, table=table).withColumn("batch_id", F.col("file_name"))
+
+
+def _write_runs(spark: SparkSession, reqs: DataFrame, out_root: str, names: tuple[str, ...] = R.PARTIAL_REPORTS) -> None:
+    """Partial reports of the requests in a few runs, each over its share of the
+    source files, all finished."""
+    run = F.concat(F.lit("run-"), F.pmod(F.xxhash64("file_name"), F.lit(N_RUNS)).cast("string"))
+    J.write_report_partials(reqs.withColumn("batch_id", run), out_root, names=names)
+    J.record_finished(spark, out_root, [f"run-{k}" for k in range(N_RUNS)])
 
 
 def _daily(spark: SparkSession, folder: str, table: str, with_history: bool = False) -> DataFrame:
-    """One daily table built the way the rollup builds it: per-run partials
-    (each source file one run) are written and committed, then the event
-    days present are rebuilt from them and read back."""
+    """One daily table built the way the rollup builds it: partials of several
+    runs are written, then the event days present are rebuilt from them and
+    read back."""
     out_root = _work(spark, "daily")
     report = J.partial_of(table)
-    J.write_report_partials(_runs_by_file(spark, folder), out_root,
-                            names=(report,))
+    _write_runs(spark, requests(spark, folder), out_root, (report,))
     history = T.read_table(spark, folder, T.HIT_HISTORY) if with_history else None
     days = J.partial_days(spark, out_root, report)
     if history is not None:
@@ -403,29 +412,48 @@ def union_partials(spark: SparkSession, folder: str) -> DataFrame:
 # Partials
 
 
-def _cache_hit_partials(spark: SparkSession, folder: str) -> DataFrame:
-    return R.compute(R.REPORTS["cache_hits"], _runs_by_file(spark, folder),
-                     extra_keys=("batch_id",))
-
-
 def write_partials(spark: SparkSession, folder: str) -> DataFrame:
     """Cache-hit partials of every run written twice, read back."""
-    table = os.path.join(_work(spark, "partials"), "cache_hits")
-    rows = _cache_hit_partials(spark, folder)
-    P.write_partial(rows, table)
-    P.write_partial(rows, table)
-    return P.read_partial(spark, table, J.schema_of(spark, R.partial_schema(R.REPORTS["cache_hits"])))
+    out_root = _work(spark, "partials")
+    reqs = _runs_by_file(spark, folder)
+    J.write_report_partials(reqs, out_root, names=("cache_hits",), small_runs=True)
+    J.write_report_partials(reqs, out_root, names=("cache_hits",), small_runs=True)
+    RN.record_runs(reqs.select("batch_id").distinct(), os.path.join(out_root, "finished_runs"))
+    return J.read_partials(spark, out_root, "cache_hits")
+
+
+def _finish_uncollected(lines: DataFrame, out_root: str) -> None:
+    """List the runs as finished but for files still marked '.collect', whose
+    runs stopped."""
+    done = lines.where(~F.col("file_name").endswith(J.CLAIMED)).select(F.col("file_name").alias("batch_id")).distinct()
+    RN.record_runs(done, os.path.join(out_root, "finished_runs"))
 
 
 def read_partials(spark: SparkSession, folder: str, day: str = "2025-06-03") -> DataFrame:
-    """Committed cache-hit partials of one day; runs of files still marked
-    '.collect' stopped before their commit and are skipped."""
-    table = os.path.join(_work(spark, "partials"), "cache_hits")
-    rows = _cache_hit_partials(spark, folder)
-    finished = rows.select("batch_id").distinct().where(~F.col("batch_id").endswith(".collect"))
-    P.write_partial(rows, table, committed=finished)
-    schema = J.schema_of(spark, R.partial_schema(R.REPORTS["cache_hits"]))
-    return P.read_partial(spark, table, schema, [F.lit(day).cast("date")])
+    """Cache-hit partials of one day, of finished runs only."""
+    out_root = _work(spark, "partials")
+    J.write_report_partials(_runs_by_file(spark, folder), out_root, names=("cache_hits",), small_runs=True)
+    _finish_uncollected(T.read_table(spark, folder, T.LOG_LINES), out_root)
+    return J.read_partials(spark, out_root, "cache_hits", [day])
+
+
+def compact_partials(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs, rows and requests per report and day after the small folders of each
+    collector file's run were merged into one per day."""
+    out_root = _work(spark, "compact")
+    reqs = _runs_by_file(spark, folder, T.COLLECTOR_LINES).persist(StorageLevel.MEMORY_AND_DISK)
+    J.write_report_partials(reqs, out_root, small_runs=True)
+    reqs.unpersist()
+    _finish_uncollected(T.read_table(spark, folder, T.COLLECTOR_LINES), out_root)
+    J.compact_partials(spark, out_root)
+    found = None
+    for name in R.PARTIAL_REPORTS:
+        rows = J.read_partials(spark, out_root, name)
+        requests_of = next(c for c in ("requests", "visits", "attempts") if c in rows.columns)
+        counts = rows.groupBy("day").agg(F.count_distinct("batch_id").alias("runs"), F.count(F.lit(1)).alias("rows"),
+                                         F.sum(requests_of).alias("requests")).select(F.lit(name).alias("report"), "*")
+        found = counts if found is None else found.unionByName(counts)
+    return found
 
 
 # --------------------------------------------------------------------------
@@ -442,20 +470,26 @@ def append_bandwidth(spark: SparkSession, folder: str) -> DataFrame:
     out_root = _work(spark, "bandwidth")
     table = os.path.join(out_root, "bandwidth")
     if not TB.append_bandwidth(_bandwidth_by_file(spark, folder), table,
-                               os.path.join(out_root, "dead_letters")):
+                               os.path.join(out_root, "dead_letters"), small_runs=True):
         raise RuntimeError("bandwidth rows went to the dead letters")
     return TB.read_bandwidth(spark, table)
 
 
+def save_failed_rows(spark: SparkSession, folder: str, out_root: str) -> None:
+    """Keep the failed rows of finished runs as dead letters."""
+    failed = T.read_table(spark, folder, T.FAILED_ROWS)
+    failed.write.parquet(os.path.join(out_root, "dead_letters", "save=failed"))
+    RN.record_runs(failed.select("batch_id").distinct(), os.path.join(out_root, "finished_runs"))
+
+
 def replay_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the saved failures into a bandwidth table; a second replay
-    writes nothing new."""
+    finds none."""
     out_root = _work(spark, "replay")
-    dead = T.table_path(folder, T.FAILED_ROWS)
-    args = (os.path.join(out_root, "bandwidth"), os.path.join(out_root, "replayed"))
-    TB.replay_dead_letters(spark, dead, *args, os.path.join(out_root, "stage-1"))
-    TB.replay_dead_letters(spark, dead, *args, os.path.join(out_root, "stage-2"))
-    return TB.read_bandwidth(spark, args[0])
+    save_failed_rows(spark, folder, out_root)
+    J.replay_failed_bandwidth(spark, out_root)
+    J.replay_failed_bandwidth(spark, out_root)
+    return TB.read_bandwidth(spark, os.path.join(out_root, "bandwidth"))
 
 
 # --------------------------------------------------------------------------
@@ -523,8 +557,8 @@ def export_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Every daily result written as its published table; returns the rows
     written per table."""
     out_root = _work(spark, "export")
-    reqs = _runs_by_file(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    J.write_report_partials(reqs, out_root)
+    reqs = requests(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    _write_runs(spark, reqs, out_root)
     bw = R.compute(R.REPORTS["bandwidth_5min"], reqs)
     X.bandwidth_table(bw).write.parquet(os.path.join(out_root, "published", "cdn_daydetail"))
     reqs.unpersist()
@@ -549,14 +583,14 @@ def export_tables(spark: SparkSession, folder: str) -> DataFrame:
 # Streams over the recorded message topic
 
 
-def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
+def message_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The recorded topic as a file stream.  A file stream watches a folder
     or a glob, so the single table file is named by a one-file glob."""
     path = T.table_path(folder, T.LOG_MESSAGES)
     return S.recorded_messages(spark, f"{path[:-1]}[{path[-1]}]")
 
 
-def _twice(run) -> None:
+def twice(run) -> None:
     """Run a stream to the end of the topic, then restart it from its
     checkpoint; the restart finds nothing new and must add nothing."""
     run()
@@ -567,16 +601,26 @@ def stream_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Manifest of the report stream after the whole topic."""
     out_root = _work(spark, "stream-reports")
     dims = load_dimensions(spark, folder)
-    _twice(lambda: S.stream_reports(spark, _message_stream(spark, folder), dims, out_root,
+    twice(lambda: S.stream_reports(spark, message_stream(spark, folder), dims, out_root,
                                     os.path.join(out_root, "checkpoint"), interval=None))
     return S.report_manifest(spark, out_root)
 
 
+def stream_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest of the daily tables that follow the report stream: each batch
+    rebuilds the days it has rows of."""
+    out_root = _work(spark, "stream-daily")
+    dims = load_dimensions(spark, folder)
+    twice(lambda: S.stream_reports(spark, message_stream(spark, folder), dims, out_root,
+                                    os.path.join(out_root, "checkpoint"), interval=None, daily=True))
+    return S.daily_manifest(spark, out_root)
+
+
 def stream_bandwidth_late(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed five-minute bandwidth read through the summing view."""
     out_root = _work(spark, "stream-bandwidth")
     dims = load_dimensions(spark, folder)
-    _twice(lambda: S.stream_bandwidth(spark, _message_stream(spark, folder), dims, out_root,
+    twice(lambda: S.stream_bandwidth(spark, message_stream(spark, folder), dims, out_root,
                                       os.path.join(out_root, "checkpoint"), interval=None))
     return S.bandwidth_view(spark, out_root)
 
@@ -585,38 +629,24 @@ def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Message lines read from the report group's saved offsets."""
     out_root = _work(spark, "stream-resume")
     starts = S.saved_offsets(T.read_table(spark, folder, T.COMMIT_OFFSETS), "edge-reports")
-    _twice(lambda: S.stream_lines_from_offsets(spark, _message_stream(spark, folder), starts,
+    twice(lambda: S.stream_lines_from_offsets(spark, message_stream(spark, folder), starts,
                                                out_root, os.path.join(out_root, "checkpoint"),
                                                interval=None))
     return S.read_stream_lines(spark, out_root)
 
 
-def resume_report_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Bandwidth after the report stream went on from its group's saved offsets
-    and wrote the rows that earlier runs had failed to write."""
-    out_root = _work(spark, "resume-reports")
-    T.read_table(spark, folder, T.FAILED_ROWS).write.parquet(os.path.join(out_root, "dead_letters"))
-    dims = load_dimensions(spark, folder)
-    starts = S.saved_offsets(T.read_table(spark, folder, T.COMMIT_OFFSETS), "edge-reports")
-    _twice(lambda: S.stream_reports(spark, _message_stream(spark, folder), dims, out_root,
-                                    os.path.join(out_root, "checkpoint"), interval=None, starts=starts))
-    # A topic without a new message runs no micro-batch that would retry them.
-    J.replay_failed_bandwidth(spark, out_root)
-    return S.bandwidth_view(spark, out_root)
-
-
 def stream_archive(spark: SparkSession, folder: str) -> DataFrame:
     out_root = _work(spark, "stream-archive")
     registry = load_dimensions(spark, folder).registry
-    _twice(lambda: S.stream_archive(spark, _message_stream(spark, folder), registry, out_root,
+    twice(lambda: S.stream_archive(spark, message_stream(spark, folder), registry, out_root,
                                     os.path.join(out_root, "checkpoint"), interval=None))
-    return A.read_archive(spark, os.path.join(out_root, "archive"), with_batch=True)
+    return A.read_archive(spark, os.path.join(out_root, "archive"), runs=J.finished_runs(spark, out_root))
 
 
 def stream_unregistered_hosts(spark: SparkSession, folder: str) -> DataFrame:
     out_root = _work(spark, "stream-hosts")
     dims = load_dimensions(spark, folder)
-    _twice(lambda: S.stream_unregistered_hosts(spark, _message_stream(spark, folder), dims,
+    twice(lambda: S.stream_unregistered_hosts(spark, message_stream(spark, folder), dims,
                                                out_root, os.path.join(out_root, "checkpoint"),
                                                interval=None))
     return S.streamed_hosts(spark, out_root)
@@ -625,18 +655,18 @@ def stream_unregistered_hosts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_rejects(spark: SparkSession, folder: str) -> DataFrame:
     out_root = _work(spark, "stream-rejects")
     registry = load_dimensions(spark, folder).registry
-    _twice(lambda: S.stream_rejects(spark, _message_stream(spark, folder), registry, out_root,
+    twice(lambda: S.stream_rejects(spark, message_stream(spark, folder), registry, out_root,
                                     os.path.join(out_root, "checkpoint"), interval=None))
     return S.reject_counts(spark, out_root)
 
 
 def run_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily rollup over the partials of all lines (each source file one
-    committed run) and the published cache-hit history: every event day
-    present is rebuilt in all eleven daily tables; returns the manifest."""
+    """The daily rollup over the partials of all lines, in several finished runs,
+    and the published cache-hit history: every event day present is rebuilt in
+    all eleven daily tables; returns the manifest."""
     out_root = _work(spark, "run-daily")
-    reqs = _runs_by_file(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    J.write_report_partials(reqs, out_root)
+    reqs = requests(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    _write_runs(spark, reqs, out_root)
     reqs.unpersist()
     days = J.partial_days(spark, out_root, "cache_hits")
     history = T.read_table(spark, folder, T.HIT_HISTORY)

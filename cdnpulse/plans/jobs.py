@@ -8,15 +8,13 @@ tables.
 Layout under the output root::
 
     claims/            which run took which log file (report runs)
-    done_runs/         report runs whose outputs are all written
-    partials/<report>/ version=/day=/  per-run partial reports + _published
-    bandwidth/         version=/day=/  five-minute bandwidth table + _published
-    dead_letters/      bandwidth rows whose write failed
-    replayed/          batches replayed from the dead letters
-    replays/           rows of each replay between reading and writing
+    finished_runs/     runs whose outputs are all written, with their offsets
+    partials/<report>/ day=/batch_id=/  per-run partial reports
+    bandwidth/         day=/batch_id=/  five-minute bandwidth table
+    dead_letters/      save=/  bandwidth rows whose write failed
     quarantine/        batch_id=/  rejected lines with their reason
     unregistered_hosts/            text file of unregistered hosts
-    daily/<table>/     version=/day=/  daily tables + _published
+    daily/<table>/     day=/  daily tables
     archive/           day=/domain=/batch_id=/  raw-line archive
     archive_claims/    which archive run took which finished file
 """
@@ -42,6 +40,7 @@ from cdnpulse.sinks import archive as A
 from cdnpulse.sinks import files
 from cdnpulse.sinks import hosts as H
 from cdnpulse.sinks import partials as P
+from cdnpulse.sinks import runs as RN
 from cdnpulse.sinks import tables as TB
 from cdnpulse.sources.logs import read_logs
 
@@ -120,15 +119,13 @@ def finish_files(spark: SparkSession, folder: str, stems: list[str]) -> None:
         files.rename(spark, _path(folder, s + CLAIMED), _path(folder, s + FINISHED))
 
 
-def done_runs(spark: SparkSession, table: str) -> set[str]:
-    """Batch ids of the runs whose outputs are complete."""
-    if not files.exists(spark, table):
-        return set()
-    return {r.batch_id for r in spark.read.schema("batch_id string").parquet(table).distinct().collect()}
+def finished_runs(spark: SparkSession, out_root: str) -> DataFrame:
+    """``batch_id`` of the runs whose outputs are complete."""
+    return RN.finished_runs(spark, _path(out_root, "finished_runs"))
 
 
-def record_done(spark: SparkSession, table: str, batch_ids: list[str]) -> None:
-    spark.createDataFrame([(b,) for b in batch_ids], "batch_id string").write.mode("append").parquet(table)
+def record_finished(spark: SparkSession, out_root: str, batch_ids: list[str]) -> None:
+    RN.record_finished(spark, _path(out_root, "finished_runs"), batch_ids)
 
 
 # --------------------------------------------------------------------------
@@ -144,11 +141,11 @@ def report_partials(requests: DataFrame, rules: Rules = DEFAULT_RULES,
 
 def write_report_partials(requests: DataFrame, out_root: str,
                           batch_ids: Iterable[str] = (), rules: Rules = DEFAULT_RULES,
-                          names: tuple[str, ...] = R.PARTIAL_REPORTS) -> None:
+                          names: tuple[str, ...] = R.PARTIAL_REPORTS, small_runs: bool = False) -> None:
     """Write the partial reports ``names`` of ``requests``, replacing their
     batches and those in ``batch_ids``."""
     for name, rows in report_partials(requests, rules, names).items():
-        P.write_partial(rows, _path(out_root, "partials", name), batch_ids=batch_ids)
+        P.write_partial(rows, _path(out_root, "partials", name), batch_ids, small_runs=small_runs)
 
 
 def day_counts(rows: DataFrame, output: str) -> DataFrame:
@@ -156,22 +153,40 @@ def day_counts(rows: DataFrame, output: str) -> DataFrame:
         F.lit(output).alias("output"), "day", "rows")
 
 
+def read_partials(spark: SparkSession, out_root: str, report: str, days: list | None = None,
+                  running: Iterable[str] = ()) -> DataFrame:
+    """A report's partial rows of all finished runs, and of those still ``running``."""
+    runs = finished_runs(spark, out_root)
+    running = [(batch_id,) for batch_id in running]
+    if running:
+        runs = runs.union(spark.createDataFrame(running, "batch_id string")).distinct()
+    return P.read_partial(spark, _path(out_root, "partials", report),
+                          schema_of(spark, R.partial_schema(R.REPORTS[report])), days, runs)
+
+
+def compact_partials(spark: SparkSession, out_root: str, days: list | None = None) -> None:
+    """Merge the small folders of finished runs into one folder per report and day."""
+    runs = finished_runs(spark, out_root)
+    for report in R.PARTIAL_REPORTS:
+        P.compact_days(spark, _path(out_root, "partials", report),
+                       schema_of(spark, R.partial_schema(R.REPORTS[report])), runs, days)
+
+
 def replay_failed_bandwidth(spark: SparkSession, out_root: str) -> None:
-    """Retry the bandwidth rows that earlier runs could not write; rows that
+    """Retry the bandwidth rows that finished runs could not write; rows that
     fail again stay for the next call."""
     TB.replay_dead_letters(spark, _path(out_root, "dead_letters"), _path(out_root, "bandwidth"),
-                           _path(out_root, "replayed"), _path(out_root, "replays", new_run_id()))
+                           finished_runs(spark, out_root))
 
 
 def process_lines(spark: SparkSession, lines: DataFrame, dims: Dimensions, out_root: str,
                   batch_ids: list[str], rules: Rules = DEFAULT_RULES,
-                  write_hosts: bool = True) -> tuple[int, bool]:
+                  add_hosts: bool = False) -> tuple[int, bool]:
     """The body of a report run over ``lines`` carrying a ``batch_id``:
     quarantine, unregistered hosts, bandwidth, nine partials.  Returns the
     number of unregistered hosts and whether the bandwidth rows reached their
-    table (else they are dead letters).  Without ``write_hosts`` the run's hosts
-    are kept per batch (``batch_hosts/run=<batch>``) for a caller that
-    maintains a cumulative list."""
+    table (else they are dead letters).  With ``add_hosts`` the run's hosts join
+    the list of earlier ones instead of replacing it."""
     judged = judge_lines(lines, dims.registry, rules).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (quarantine(judged, extra=("batch_id",))
@@ -181,11 +196,8 @@ def process_lines(spark: SparkSession, lines: DataFrame, dims: Dimensions, out_r
                           extra=("batch_id",)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             unregistered = requests.where(~F.col("registered")).select("host").distinct()
-            if write_hosts:
-                H.write_unregistered_hosts(unregistered, _path(out_root, "unregistered_hosts"))
-            else:
-                unregistered.write.mode("overwrite").parquet(
-                    _path(out_root, "batch_hosts", "run=" + "-".join(batch_ids)))
+            write = H.add_unregistered_hosts if add_hosts else H.write_unregistered_hosts
+            write(unregistered, _path(out_root, "unregistered_hosts"))
             bandwidth = R.compute(R.REPORTS["bandwidth_5min"], requests, rules,
                                   extra_keys=("batch_id",))
             written = TB.append_bandwidth(bandwidth, _path(out_root, "bandwidth"),
@@ -202,19 +214,14 @@ def process_lines(spark: SparkSession, lines: DataFrame, dims: Dimensions, out_r
 def run_manifest(spark: SparkSession, out_root: str, batch_ids: list[str],
                  host_count: int, written: bool = True) -> DataFrame:
     """Rows per output and day written by the given batches."""
-    parts = []
-    bw = TB.read_bandwidth(spark, _path(out_root, "bandwidth"))
-    dead = _path(out_root, "dead_letters")
-    if files.exists(spark, dead):
-        # Rows saved for replay count as written by this run.
-        bw = bw.unionByName(TB.latest_dead_letters(
-            spark.read.schema(TB.DEAD_LETTER_SCHEMA).parquet(dead)
-            .where(F.col("batch_id").isin(*batch_ids))).where(F.lit(not written)))
-    parts.append(day_counts(bw.where(F.col("batch_id").isin(*batch_ids)), "bandwidth_5min"))
+    mine = F.col("batch_id").isin(*batch_ids)
+    if written:
+        bw = TB.read_bandwidth(spark, _path(out_root, "bandwidth"))
+    else:  # rows saved for replay count as written by this run
+        bw = TB.latest_dead_letters(TB.pending_dead_letters(spark, _path(out_root, "dead_letters")))
+    parts = [day_counts(bw.where(mine), "bandwidth_5min")]
     for name in R.PARTIAL_REPORTS:
-        rows = P.read_partial(spark, _path(out_root, "partials", name),
-                              schema_of(spark, R.partial_schema(R.REPORTS[name])))
-        parts.append(day_counts(rows.where(F.col("batch_id").isin(*batch_ids)), name))
+        parts.append(day_counts(read_partials(spark, out_root, name, running=batch_ids).where(mine), name))
     manifest = parts[0]
     for p in parts[1:]:
         manifest = manifest.unionByName(p)
@@ -243,7 +250,8 @@ def run_reports(spark: SparkSession, log_folder: str, dims: Dimensions, out_root
     replay_failed_bandwidth(spark, out_root)
     claims = claim_files(spark, log_folder, _path(out_root, "claims"), run_id)
     taken = [(r.stem, r.batch_id) for r in claims.collect()]
-    done = done_runs(spark, _path(out_root, "done_runs"))
+    mine = finished_runs(spark, out_root).where(F.col("batch_id").isin(*{b for _, b in taken}))
+    done = {r.batch_id for r in mine.collect()}
     finish_files(spark, log_folder, [s for s, b in taken if b in done])
     taken = [(s, b) for s, b in taken if b not in done]
     if not taken:
@@ -256,18 +264,18 @@ def run_reports(spark: SparkSession, log_folder: str, dims: Dimensions, out_root
     batch_ids = sorted({b for _, b in taken})
     host_count, written = process_lines(spark, lines, dims, out_root, batch_ids, rules)
     manifest = run_manifest(spark, out_root, batch_ids, host_count, written)
-    manifest = _materialise(spark, manifest, out_root, run_id)
-    record_done(spark, _path(out_root, "done_runs"), batch_ids)
+    manifest = keep_result(manifest, out_root, run_id)
+    record_finished(spark, out_root, batch_ids)
     finish_files(spark, log_folder, [s for s, _ in taken])
     return manifest
 
 
-def _materialise(spark: SparkSession, df: DataFrame, out_root: str, run_id: str) -> DataFrame:
+def keep_result(df: DataFrame, out_root: str, run_id: str) -> DataFrame:
     """Write a small result under the output root and read it back, so it no
-    longer depends on inputs that the job is about to rename."""
+    longer depends on inputs that the job is about to change."""
     path = _path(out_root, "manifests", run_id)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # --------------------------------------------------------------------------
@@ -292,11 +300,12 @@ def partial_of(name: str) -> str:
     return {v: k for k, v in R.DAILY_OF.items()}[name]
 
 
-def partial_days(spark: SparkSession, out_root: str, report: str) -> list:
-    """The explicit list of event days of a partial table's committed rows
-    (a handful of dates)."""
-    rows = P.read_partial(spark, _path(out_root, "partials", report),
-                          schema_of(spark, R.partial_schema(R.REPORTS[report])))
+def partial_days(spark: SparkSession, out_root: str, report: str, running: Iterable[str] = ()) -> list:
+    """The explicit list of event days of a partial table's rows of finished runs,
+    or of the ``running`` ones alone (a handful of dates)."""
+    rows = read_partials(spark, out_root, report, running=running)
+    if running:
+        rows = rows.where(F.col("batch_id").isin(*running))
     return sorted(r.day for r in rows.select("day").distinct().collect())
 
 
@@ -310,25 +319,31 @@ def daily_schema(name: str) -> str:
 
 
 def run_daily(spark: SparkSession, out_root: str, days: list, history: DataFrame | None = None,
-              tables: tuple[str, ...] = DAILY_TABLES) -> DataFrame:
-    """Rebuild the given days of each daily table from all committed
-    partials of those days (and, for cache hits, the published history of
-    those days), replacing each day whole.  Returns the manifest."""
+              tables: tuple[str, ...] = DAILY_TABLES, running: Iterable[str] = ()) -> DataFrame:
+    """Rebuild the given days of each daily table from the partials of all
+    finished runs, and of those still ``running``, on those days.  For cache hits
+    the published history of the days is added, but for runs whose partials are
+    here.  Each day is replaced whole.  Returns the manifest."""
     if not days:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
     needed = {partial_of(t) for t in tables}
-    partials = {name: P.read_partial(spark, _path(out_root, "partials", name),
-                                     schema_of(spark, R.partial_schema(R.REPORTS[name])), days)
-                for name in R.PARTIAL_REPORTS if name in needed}
+    partials = {name: read_partials(spark, out_root, name, days, running) for name in R.PARTIAL_REPORTS if name in needed}
     if history is not None:
-        history = history.where(F.col("day").isin(*days))
-    manifest = None
-    for name in tables:
-        path = _path(out_root, "daily", name)
-        TB.replace_days(daily_table(name, partials, history), path, days)
-        counts = day_counts(TB.read_days(spark, path, daily_schema(name), days), name)
-        manifest = counts if manifest is None else manifest.unionByName(counts)
-    return manifest
+        history = history.where(F.col("day").isin(*days)).join(finished_runs(spark, out_root), "batch_id", "left_anti")
+    visitors = None
+    if sum(partial_of(t) == "visitor_summary" for t in tables) > 1:
+        # Several tables need the visitors of a day; their runs are merged once.
+        visitors = R.merge(R.REPORTS["visitor_summary"], partials["visitor_summary"]).persist(StorageLevel.MEMORY_AND_DISK)
+        partials["visitor_summary"] = visitors.withColumn("batch_id", F.lit(None).cast("string"))
+    manifest = []
+    try:
+        for name in tables:
+            found = TB.replace_days(daily_table(name, partials, history), _path(out_root, "daily", name), days)
+            manifest += [(name, day, n) for day, n in found.items() if n]
+    finally:
+        if visitors is not None:
+            visitors.unpersist()
+    return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 
 def read_daily(spark: SparkSession, out_root: str, name: str, days: list | None = None) -> DataFrame:

@@ -31,3 +31,9 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     jvm = spark.sparkContext._jvm
     if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(target)):
         raise OSError(f"could not rename {source} to {target}")
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern; none if nothing does."""
+    fs, hpath = _fs(spark, pattern)
+    return sorted(str(status.getPath()) for status in fs.globStatus(hpath) or [])

@@ -1,10 +1,10 @@
-"""Per-run partial reports.
+"""Tables of rows per run: partial reports and five-minute bandwidth.
 
-A partial table holds one report's rows of many runs, filed by event day; each
-row carries the ``batch_id`` of its run.  A batch is replaced as one part of the
-table (:mod:`cdnpulse.sinks.versions`): its rows become visible together, and
-writing it again replaces all of them, also those of days it no longer has.
-Folders grow with writes and days, never with batches.
+A run's rows of one event day lie in a folder of their own,
+``day=.../batch_id=...``, which Spark's dynamic partition overwrite replaces when
+the run is written again.  Old days have many small folders; :func:`compact_days`
+merges those of finished runs into the day's folder itself.  Files therefore also
+hold the day and the run of each row, and readers find them at any depth.
 """
 
 from __future__ import annotations
@@ -12,21 +12,92 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cdnpulse.sinks.versions import read_parts, replace_parts
+from cdnpulse.session import work_root
+from cdnpulse.sinks.files import exists, matching
+from cdnpulse.sinks.runs import of_finished
 
+# Copies of the folder columns inside the files.
+STORED_AS = {"day": "event_day", "batch_id": "run_id"}
 
-def write_partial(rows: DataFrame, table: str, committed: DataFrame | None = None,
-                  batch_ids: Iterable[str] = ()) -> None:
-    """Write partial rows (with ``day`` and ``batch_id``) and make their
-    batches visible, or only those in ``committed``.  Batches named in
-    ``batch_ids`` are replaced even if they have no rows now."""
-    replace_parts(rows, table, "batch_id", batch_ids, only=committed)
 
+def write_partial(rows: DataFrame, table: str, batch_ids: Iterable[str] = (), rows_per_file: int = 0,
+                  small_runs: bool = False) -> None:
+    """Write rows with ``day`` and ``batch_id``, replacing what their runs had on
+    those days.  Runs named in ``batch_ids``, which are not finished, also lose
+    what a stopped attempt wrote on other days.
 
-def read_partial(spark: SparkSession, table: str, schema: StructType,
-                 days: list | None = None) -> DataFrame:
-    """Rows of completed batches, read with the given schema (``day`` and
-    ``batch_id`` included); ``days`` prunes the day folders at the source."""
-    return read_parts(spark, table, schema, "batch_id", days)
+    A large folder is written by several tasks.  Many ``small_runs`` at once are
+    dealt over all cores instead, since opening their files takes the time."""
+    spark = rows.sparkSession
+    for batch_id in batch_ids:
+        for folder in matching(spark, f"{table}/day=*/batch_id={batch_id}"):
+            _stored(rows).drop("day", "batch_id").limit(0).write.mode("overwrite").parquet(folder)
+    rows = _stored(rows)
+    if small_runs:
+        rows = rows.repartition(spark.sparkContext.defaultParallelism, "day", "batch_id")
+    else:
+        rows = rows.hint("rebalance", "day", "batch_id")
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", rows_per_file).partitionBy("day", "batch_id").parquet(table))
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({stored: F.col(name) for name, stored in STORED_AS.items()})
+
+
+def read_partial(spark: SparkSession, table: str, schema: StructType, days: list | None = None,
+                 runs: DataFrame | None = None) -> DataFrame:
+    """Rows with the columns of ``schema``, of the finished ``runs`` only if these
+    are given.  ``days`` limits the folders that are read; a table never written
+    has no rows."""
+    folders = [table] if days is None else [f"{table}/day={day}" for day in days]
+    folders = [folder for folder in folders if exists(spark, folder)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    inside = StructType.fromDDL(", ".join(f"`{STORED_AS.get(f.name, f.name)}` {f.dataType.simpleString()}" for f in schema))
+    rows = spark.read.schema(inside).option("recursiveFileLookup", "true").parquet(*folders)
+    return of_finished(rows.toDF(*schema.fieldNames()), runs)
+
+
+def replace_rows(rows: DataFrame, table: str, runs: DataFrame, emptied: Iterable = ()) -> None:
+    """Replace whole days by ``rows``, which may have been read from the table:
+    those of finished ``runs`` in one folder per day, the rest in one per run.  Days
+    that have no row of a finished run now are named in ``emptied``."""
+    work_root(rows.sparkSession)
+    others = rows.join(runs, "batch_id", "left_anti").select(*rows.columns).checkpoint()
+    (_stored(of_finished(rows, runs)).drop("batch_id").hint("rebalance", "day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
+    for day in emptied:
+        _stored(rows).drop("day", "batch_id").limit(0).write.mode("overwrite").parquet(f"{table}/day={day}")
+    if not others.isEmpty():
+        write_partial(others, table)
+
+
+def compact_days(spark: SparkSession, table: str, schema: StructType, runs: DataFrame, days: list | None = None) -> None:
+    """Merge the folders of finished ``runs`` into one folder per day.
+
+    Spark writes the merged files aside and then puts each day's folder in the
+    place of the old one, small folders included.  Rows keep their run.  Runs that
+    are not finished keep folders of their own, so that they can still be written
+    anew; if the job stops just before it writes those, they are retaken whole
+    like any stopped run.  Days without small folders are left alone."""
+    small = {folder.split("/day=")[1].split("/")[0] for folder in matching(spark, f"{table}/day=*/batch_id=*")}
+    days = sorted(small if days is None else small & {str(day) for day in days})
+    if days:
+        replace_rows(read_partial(spark, table, schema, days), table, runs)
+
+
+def rewrite_finished(rows: DataFrame, table: str, schema: StructType, runs: DataFrame, batch_ids: list[str]) -> None:
+    """Write finished runs again, wherever their rows are now: days that hold some
+    of them are first merged without them."""
+    spark = rows.sparkSession
+    again = F.col("batch_id").isin(*batch_ids)
+    days = {row.day for row in read_partial(spark, table, schema).where(again).select("day").distinct().collect()}
+    if days:
+        kept = read_partial(spark, table, schema, sorted(days)).where(~again)
+        emptied = days - {row.day for row in of_finished(kept, runs).select("day").distinct().collect()}
+        replace_rows(kept, table, runs, emptied)
+    write_partial(rows, table)

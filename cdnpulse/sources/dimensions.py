@@ -5,10 +5,12 @@ returns a validated table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdnpulse.functions.columns import trim_blanks
+from cdnpulse.operators.requests import Dimensions
+from cdnpulse.sources.logs import config_lines
 
 MAX_IPV4 = 4294967295
 
@@ -105,3 +107,9 @@ def read_ip_ranges(ranges: DataFrame) -> DataFrame:
     return (checked.unionByName(rejected)
             .withColumn("usable", F.col("reason").isNull())
             .select("ip_start", "ip_end", "area", "isp", "usable", "reason"))
+
+
+def read_dimension_files(spark: SparkSession, registry: str, nodes: str, ranges: DataFrame) -> Dimensions:
+    """The lookup tables from the registry file and the node-list file as they
+    stand now, and the given IP ranges."""
+    return Dimensions(read_domains(config_lines(spark, registry)), read_nodes(config_lines(spark, nodes)), read_ip_ranges(ranges))

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 LOG_LINES = "log_lines"
+COLLECTOR_LINES = "collector_lines"
 LOG_MESSAGES = "log_messages"
 DOMAIN_CONF = "domain_conf"
 NODE_CONF = "node_conf"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 def test_rollup_twice_equals_once(spark, sf_small, tmp_path):
     requests = catalog.requests(spark, sf_small).withColumn("batch_id", F.lit("b1"))
     jobs.write_report_partials(requests, str(tmp_path))
+    jobs.record_finished(spark, str(tmp_path), ["b1"])
     days = jobs.partial_days(spark, str(tmp_path), "cache_hits")
     history = T.read_table(spark, sf_small, T.HIT_HISTORY)
     runs = [sorted(map(str, jobs.run_daily(spark, str(tmp_path), days, history).collect())) for _ in range(2)]

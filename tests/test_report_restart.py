@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from cdnpulse.operators import reports as R
 from cdnpulse.plans import catalog, jobs
-from cdnpulse.sinks import partials, tables
+from cdnpulse.sinks import tables
 from cdnpulse.sinks.hosts import read_unregistered_hosts
 
 
@@ -20,13 +19,12 @@ def _log_folder(spark, sf_small, folder):
 
 
 def _outputs(spark, root):
-    bandwidth = tables.read_bandwidth(spark, f"{root}/bandwidth").drop("batch_id").collect()
-    hits = partials.read_partial(spark, f"{root}/partials/cache_hits",
-                                 jobs.schema_of(spark, R.partial_schema(R.REPORTS["cache_hits"]))).drop("batch_id").collect()
+    bandwidth = tables.read_bandwidth(spark, f"{root}/bandwidth", runs=jobs.finished_runs(spark, root)).drop("batch_id").collect()
+    hits = jobs.read_partials(spark, root, "cache_hits").drop("batch_id").collect()
     return sorted(map(str, bandwidth)), sorted(map(str, hits))
 
 
-@pytest.mark.parametrize("stopped", ["write_report_partials", "record_done", "rename"])
+@pytest.mark.parametrize("stopped", ["write_report_partials", "record_finished", "rename"])
 def test_restart_equals_one_clean_run(spark, sf_small, tmp_path, monkeypatch, stopped):
     dims = catalog.load_dimensions(spark, sf_small)
     jobs.run_reports(spark, _log_folder(spark, sf_small, tmp_path / "clean"), dims, str(tmp_path / "a"))
@@ -60,13 +58,13 @@ def test_missing_host_list_is_empty(spark, tmp_path):
 
 
 def test_failed_replay_keeps_rows_pending(spark, tmp_path, monkeypatch):
-    dead, table, log = (str(tmp_path / n) for n in ("dead", "table", "log"))
+    dead, table = str(tmp_path / "dead"), str(tmp_path / "table")
     row = spark.sql("""SELECT 'b1' batch_id, DATE'2025-06-01' day, 'a.example' domain, 13 mark, 1 service_id, 1 agent_id,
         1 user_id, TIMESTAMP_NTZ'2025-06-01 00:05:00' bucket, '10.0.0.1' node_ip, 8.0BD bits, 0.0BD miss_bits""")
     tables.save_dead_letters(row, dead)
     with monkeypatch.context() as patch:
-        patch.setattr(tables, "write_bandwidth", lambda *a: (_ for _ in ()).throw(OSError("full")))
-        assert tables.replay_dead_letters(spark, dead, table, log, str(tmp_path / "s1")).count() == 0
-    assert tables.pending_dead_letters(spark, dead, log).count() == 1
-    assert tables.replay_dead_letters(spark, dead, table, log, str(tmp_path / "s2")).count() == 1
-    assert tables.pending_dead_letters(spark, dead, log).count() == 0
+        patch.setattr(tables, "write_bandwidth", lambda *a, **k: (_ for _ in ()).throw(OSError("full")))
+        assert tables.replay_dead_letters(spark, dead, table) == 0
+    assert tables.pending_dead_letters(spark, dead).count() == 1
+    assert tables.replay_dead_letters(spark, dead, table) == 1
+    assert tables.pending_dead_letters(spark, dead).count() == 0

@@ -1,5 +1,5 @@
-"""Sinks on small made-up rows: the host file, dead-letter replay, partial
-rewrites and day replacement.  All hosts and batch names are invented."""
+"""Sinks on small made-up rows: the host list, dead-letter replay and day
+replacement.  All hosts and batch names are invented."""
 
 from __future__ import annotations
 
@@ -8,10 +8,7 @@ import os
 import tempfile
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from cdnpulse.sinks import hosts as H
-from cdnpulse.sinks import partials as P
 from cdnpulse.sinks import tables as TB
 
 DEAD = ("batch_id string, saved_at timestamp_ntz, domain string, bucket timestamp_ntz, "
@@ -28,6 +25,31 @@ def test_empty_host_list_keeps_old_file(spark):
         "Y.test:81", "x.test"]
 
 
+def test_hosts_are_added_once(spark, tmp_path):
+    path = str(tmp_path / "hosts")
+    for batch in (["x.test", "x.test"], ["x.test", "y.test"], ["y.test"], []):
+        H.add_unregistered_hosts(spark.createDataFrame([(h,) for h in batch], "host string"), path)
+    assert sorted(r.host for r in H.read_unregistered_hosts(spark, path).collect()) == ["x.test", "y.test"]
+
+
+def test_dead_letters_of_a_stopped_run_wait_for_it(spark, tmp_path):
+    dead, table = str(tmp_path / "dead"), str(tmp_path / "bw")
+    row = ("b1", dt.datetime(2025, 6, 3), "a.test", dt.datetime(2025, 6, 2, 10, 5), "n1", 13, 1, 2, 3, Decimal(80), Decimal(8))
+    spark.createDataFrame([row], DEAD).write.parquet(os.path.join(dead, "save=a"))
+    assert TB.replay_dead_letters(spark, dead, table, spark.createDataFrame([("b0",)], "batch_id string")) == 0
+    assert TB.replay_dead_letters(spark, dead, table, spark.createDataFrame([("b1",)], "batch_id string")) == 1
+
+
+def test_emptied_day_reads_back_empty(spark, tmp_path):
+    table, schema = str(tmp_path / "daily"), "day date, domain string, hits bigint"
+    d1, d2 = dt.date(2025, 6, 1), dt.date(2025, 6, 2)
+    first = spark.createDataFrame([(d1, "a.test", 1), (d2, "a.test", 2), (d2, "b.test", 2)], schema)
+    assert TB.replace_days(first, table, [d1, d2]) == {d1: 1, d2: 2}
+    assert TB.replace_days(spark.createDataFrame([], schema), table, [d1]) == {d1: 0}
+    assert TB.replace_days(first.where("domain = 'b.test'"), table, [d1, d2]) == {d1: 0, d2: 1}
+    assert [tuple(r) for r in TB.read_days(spark, table, schema).collect()] == [(d2, "b.test", 2)]
+
+
 def test_replay_takes_latest_copy_once(spark):
     root = tempfile.mkdtemp()
     bucket = dt.datetime(2025, 6, 2, 10, 5)
@@ -36,30 +58,16 @@ def test_replay_takes_latest_copy_once(spark):
             ("b1", late, "a.test", bucket, "n1", 13, 1, 2, 3, Decimal(96), Decimal(0)),
             ("b1", late, "a.test", bucket, "n1", 13, 1, 2, 3, Decimal(96), Decimal(16)),
             ("b2", early, "c.test", bucket, "n2", 24, 4, 5, 6, Decimal(8), Decimal(8))]
-    dead = os.path.join(root, "dead")
-    spark.createDataFrame(rows, DEAD).write.parquet(dead)
-    table, log = os.path.join(root, "bw"), os.path.join(root, "replayed")
-    first = TB.replay_dead_letters(spark, dead, table, log, os.path.join(root, "s1"))
-    assert first.count() == 2
-    again = TB.replay_dead_letters(spark, dead, table, log, os.path.join(root, "s2"))
-    assert again.count() == 0
+    dead, table = os.path.join(root, "dead"), os.path.join(root, "bw")
+    spark.createDataFrame(rows, DEAD).write.parquet(os.path.join(dead, "save=a"))
+    assert TB.replay_dead_letters(spark, dead, table) == 1
+    assert TB.pending_dead_letters(spark, dead).count() == 0
+    assert TB.replay_dead_letters(spark, dead, table) == 0
     got = {r.batch_id: (r.bits, r.miss_bits, r.day) for r in TB.read_bandwidth(spark, table).collect()}
     assert got == {"b1": (Decimal(96), Decimal(16), dt.date(2025, 6, 2)),
                    "b2": (Decimal(8), Decimal(8), dt.date(2025, 6, 2))}
 
 
-def test_partial_rewrite_replaces_run_and_uncommitted_is_hidden(spark):
-    table = os.path.join(tempfile.mkdtemp(), "p")
-    schema = "batch_id string, day date, domain string, requests bigint"
-    d = dt.date(2025, 6, 3)
-    rows = spark.createDataFrame([("f1.log", d, "a.test", 1), ("f2.collect", d, "a.test", 2)], schema)
-    done = rows.select("batch_id").where(~F.col("batch_id").endswith(".collect"))
-    P.write_partial(rows, table, committed=done)
-    P.write_partial(rows, table, committed=done)
-    got = P.read_partial(spark, table, spark.createDataFrame([], schema).schema, [d]).collect()
-    assert [(r.batch_id, r.requests) for r in got] == [("f1.log", 1)]
-
-
 def test_replace_days_leaves_other_days(spark):
     table = os.path.join(tempfile.mkdtemp(), "daily")
     schema = "day date, domain string, hits bigint"

@@ -9,6 +9,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from cdnpulse import tables as T
@@ -104,26 +105,61 @@ def test_stream_reports_manifest_equals_batch(spark, sf_small):
     assert _bag(catalog.stream_reports(spark, sf_small)) == want
 
 
-def test_resumed_reports_add_replayed_rows_to_the_messages_after_the_saved_offsets(spark, sf_small):
+def _run_twice(spark, topic, dims, out, **options):
+    """The report stream over ``topic``, stopped and started anew with another
+    checkpoint."""
+    for checkpoint in ("first", "second"):
+        stream = spark.readStream.schema(S.MESSAGE_SCHEMA).option("maxFilesPerTrigger", 2).parquet(os.path.join(topic, "*"))
+        S.stream_reports(spark, stream, dims, out, os.path.join(out, checkpoint), interval=None, **options)
+
+
+def test_new_checkpoint_adds_only_new_messages(spark, sf_small, tmp_path):
     dims = catalog.load_dimensions(spark, sf_small)
-    starts = {}
-    for r in T.read_table(spark, sf_small, T.COMMIT_OFFSETS).where("group_id = 'edge-reports'").collect():
-        starts[r.topic, r.partition] = max(starts.get((r.topic, r.partition), (r.saved_at, r.offset)), (r.saved_at, r.offset))
-    skipped = [(topic, partition, offset) for (topic, partition), (_, offset) in starts.items()]
-    messages = T.read_table(spark, sf_small, T.LOG_MESSAGES)
-    for topic, partition, offset in skipped:
-        messages = messages.where(~((F.col("topic") == topic) & (F.col("partition") == partition) & (F.col("offset") < offset)))
-    lines = S.as_log_lines(messages, "batch").drop("batch_id")
-    streamed = R.compute(R.REPORTS["bandwidth_5min"], accepted_requests(lines, dims)).collect()
-    want = collections.Counter()
-    for r in streamed + TB.latest_dead_letters(T.read_table(spark, sf_small, T.FAILED_ROWS)).collect():
-        key = (r.day, r.domain, r.mark, r.service_id, r.agent_id, r.user_id, r.bucket, r.node_ip)
-        want[key, "bits"] += r.bits
-        want[key, "miss"] += r.miss_bits
-    got = {}
-    for r in catalog.resume_report_stream(spark, sf_small).collect():
-        got[tuple(r)[:8], "bits"], got[tuple(r)[:8], "miss"] = r.bits, r.miss_bits
-    assert skipped and got == dict(want)
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    messages = T.read_table(spark, sf_small, T.LOG_MESSAGES).where("partition < 4")
+    half = messages.groupBy("partition").agg(F.percentile_approx("offset", 0.5).alias("half"))
+    messages = messages.join(half, "partition").select(*messages.columns, (F.col("offset") > F.col("half")).alias("late")).persist()
+    messages.where("not late").drop("late").coalesce(1).write.parquet(f"{topic}/slice=0")
+    _run_twice(spark, topic, dims, out)
+    before = S.bandwidth_view(spark, out).count()
+    # The next stream cuts the topic otherwise: old and new messages come in one batch.
+    messages.drop("late").coalesce(1).write.parquet(f"{topic}/slice=1")
+    _run_twice(spark, topic, dims, out)
+    lines = S.as_log_lines(messages.drop("late"), "all").drop("batch_id")
+    want = R.compute(R.REPORTS["bandwidth_5min"], accepted_requests(lines, dims))
+    assert 0 < before < want.count()
+    assert _bag(S.bandwidth_view(spark, out)) == _bag(want)
+
+
+def test_stopped_batch_is_not_seen_and_counts_once_later(spark, sf_small, tmp_path, monkeypatch):
+    dims = catalog.load_dimensions(spark, sf_small)
+    topic, out = _split_topic(spark, sf_small, 2), str(tmp_path / "out")
+    with monkeypatch.context() as patch:
+        patch.setattr(S.RN, "record_runs", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(Exception, match="stopped"):
+            _run_twice(spark, topic, dims, out)
+    assert S.bandwidth_view(spark, out).count() == 0
+    _run_twice(spark, topic, dims, out)
+    want = R.compute(R.REPORTS["bandwidth_5min"], accepted_requests(_batch_lines(spark, sf_small), dims))
+    assert _bag(S.bandwidth_view(spark, out)) == _bag(want)
+
+
+def test_daily_tables_follow_the_stream(spark, sf_small, tmp_path, monkeypatch):
+    dims = catalog.load_dimensions(spark, sf_small)
+    rebuilt, run_daily = [], S.J.run_daily
+    monkeypatch.setattr(S.J, "run_daily", lambda spark, root, days, **k: (rebuilt.append(days), run_daily(spark, root, days, **k)))
+    _run_twice(spark, _split_topic(spark, sf_small, 4), dims, str(tmp_path), daily=True)
+    requests = accepted_requests(_batch_lines(spark, sf_small), dims).persist()
+    assert len(rebuilt) == 2 and all(rebuilt)
+    visitors = R.compute(R.REPORTS["visitor_summary"], requests)
+    for name in S.J.DAILY_TABLES:
+        got = S.J.read_daily(spark, str(tmp_path), name)
+        want = S.J.daily_table(name, {r: R.compute(R.REPORTS[r], requests).withColumn("batch_id", F.lit("all"))
+                                      for r in R.PARTIAL_REPORTS}, None)
+        assert _bag(got.select(*want.columns)) == _bag(want), name
+    found = {(r.output, r.day): (r.rows, r.requests, r.unique_ips) for r in S.daily_manifest(spark, str(tmp_path)).collect()}
+    for day, n, unique in R.unique_clients(visitors, "area").groupBy("day").agg(F.sum("requests"), F.sum("unique_ips")).collect():
+        assert found["daily_areas", day][1:] == (n, unique) and found["daily_urls", day][1:] == (n, None)
 
 
 def test_start_offsets_name_every_partition(spark):
