@@ -160,7 +160,9 @@ def learn_lexicon(labelled: Iterable[tuple[str | None, int]]) -> Lexicon:
     for text, label in rows:
         phrases[label].update({" ".join(_WORD.findall(text[start:start + 60])[:2]) + END
                                for start, _ in lexicon.hits(text)})
-    exceptions = {phrase for phrase, n in phrases[0].items() if n >= 3 and n >= 4 * phrases[1][phrase]}
+    # An exception has two words; one alone would be the entry itself.
+    exceptions = {phrase for phrase, n in phrases[0].items()
+                  if " " in phrase.removesuffix(END) and n >= 3 and n >= 4 * phrases[1][phrase]}
     lexicon = Lexicon(lexicon.weights, exceptions)
     features = np.array([lexicon.features(text) for text, _ in rows])
     return Lexicon(lexicon.weights, exceptions, _fit_scale(features, np.array([label for _, label in rows])))
