@@ -1,14 +1,24 @@
-"""Cut the lineage of a table so that a lost executor costs only its tasks."""
+"""Bounds for jobs over whole texts: what a lost executor costs, and how much text
+a task holds at once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cdnpulse.session import work_root
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared folder that
     ``spark.checkpoint.dir`` names; later reads do not recompute it."""
     work_root(df.sparkSession)
     return df.checkpoint()
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Limit the batches that Spark hands to Python by their bytes, not by rows
+    alone, since texts can be long.  A limit set for the session stays."""
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "4m")

@@ -10,8 +10,8 @@ sequence can be short, so at most one is padded.
 from __future__ import annotations
 
 import base64
+import json
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -28,8 +28,8 @@ from cdnpulse.llm.textarrays import IS_SPACE, span_hashes, text_blocks
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 1
 SEQUENCE_LENGTH = 2048
-TOKENIZE_BYTES = 1 << 21
-KEPT_PIECES = 1_000_000
+TOKENIZE_BYTES = 1 << 18
+KEPT_PIECES = 200_000
 
 # A space starts a piece of its own unless white space may follow it.  The lead
 # bytes listed begin white space beyond ASCII (and other characters).
@@ -45,8 +45,10 @@ class Tokenizer:
     of a block needs tokenizing only once, and the first ``KEPT_PIECES`` of them
     are remembered for later blocks."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.coder = tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    def __init__(self, ranks: dict[bytes, int], added: dict[str, int]):
+        ranks = {token: rank for token, rank in ranks.items() if rank not in added.values()}
+        self.coder = tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+        self.added = [token.encode() for token in added]
         self.width = np.zeros(max(ranks.values()) + 1, dtype=np.int32)
         for token, rank in ranks.items():
             self.width[rank] = len(token)
@@ -57,7 +59,19 @@ class Tokenizer:
 
     def encode(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, each followed by ``END_ID``, and the
-        number of ids of each text."""
+        number of ids of each text.  The vocabulary's added tokens have ids of
+        their own, wherever a text spells them out."""
+        ids, counts = self._encode_plain(data, at)
+        raw = data.tobytes()
+        if not any(token in raw for token in self.added):
+            return ids, counts
+        texts = np.split(ids, np.cumsum(counts)[:-1])
+        for k, (a, b) in enumerate(zip(at, at[1:])):
+            if any(token in raw[a:b] for token in self.added):
+                texts[k] = np.array(self.coder.encode(raw[a:b].decode("utf-8"), allowed_special="all") + [END_ID], np.int32)
+        return np.concatenate(texts), np.array([len(x) for x in texts])
+
+    def _encode_plain(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         cut = np.zeros(len(data) + 1, dtype=bool)
         cut[:-2] = (data[:-1] == 32) & ~_MAY_BE_SPACE[data[1:]]
         cut[at - 1] = False  # what follows belongs to the next text
@@ -109,7 +123,7 @@ class Tokenizer:
         return out, counts
 
     def _ids(self, text: bytes) -> np.ndarray:
-        return self.coder.encode_to_numpy(text.decode("utf-8")).astype(np.int32)
+        return self.coder.encode_to_numpy(text.decode("utf-8"), disallowed_special=()).astype(np.int32)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -118,21 +132,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))}
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(ranks) -> Tokenizer:
-    """The tokenizer of a broadcast vocabulary, kept by the Python worker."""
-    return Tokenizer(ranks.value)
+def read_added_tokens(path: str) -> dict[str, int]:
+    """Tokens that a vocabulary's JSON description adds to its merges, with ids."""
+    with open(path, encoding="utf-8") as description:
+        return {token["content"]: token["id"] for token in json.load(description)["added_tokens"]}
 
 
-def tokenize(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def tokenize(docs: DataFrame, ranks: dict[bytes, int], added: dict[str, int], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, part, before, ids`` for every row: the document's ids with its
     end token as little-endian integers of 2 or 4 bytes, and how many ids come
     before it in partition ``part``.  A null text is empty."""
-    kind = _id_type(ranks)
+    kind = _id_type(ranks, added)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, part, before = _tokenizer(shared), TaskContext.get().partitionId(), 0
+        coder, part, before = Tokenizer(shared.value, added), TaskContext.get().partitionId(), 0
         for batch in batches:
             for row, data, at in text_blocks(batch.column(1), TOKENIZE_BYTES):
                 ids, counts = coder.encode(data, at)
@@ -152,13 +166,14 @@ def tokenize(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", t
     return pair.mapInArrow(run, f"doc_id {id_type}, part int, before long, ids binary")
 
 
-def _id_type(ranks: dict[bytes, int]) -> str:
-    return "<u2" if max(ranks.values()) < 1 << 16 else "<u4"
+def _id_type(ranks: dict[bytes, int], added: dict[str, int]) -> str:
+    return "<u2" if max(*ranks.values(), *added.values()) < 1 << 16 else "<u4"
 
 
 def pack(docs: DataFrame, ranks_path: str, length: int = SEQUENCE_LENGTH,
-         doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+         doc_id: str = "doc_id", text: str = "text", added: dict[str, int] | None = None) -> DataFrame:
     """Cut the stream of all documents into sequences of ``length`` ids.
+    ``added`` are the vocabulary's tokens besides its merges.
 
     One row per piece: ``doc_id``, ``start`` (the document's ids before it),
     ``length``, ``ids`` (binary, little-endian unsigned 32-bit), ``doc_tokens``,
@@ -166,9 +181,9 @@ def pack(docs: DataFrame, ranks_path: str, length: int = SEQUENCE_LENGTH,
     packed, repeated rows and rows without an id too; a null or empty text is
     its end token alone, and an empty table gives no pieces.  Other columns are
     left out."""
-    ranks = read_ranks(ranks_path)
-    kind = _id_type(ranks)
-    streams = checkpointed(tokenize(docs, ranks, doc_id, text))
+    ranks, added = read_ranks(ranks_path), added or {}
+    kind = _id_type(ranks, added)
+    streams = checkpointed(tokenize(docs, ranks, added, doc_id, text))
     # One row per partition reaches Spark's driver, never ids or documents.
     width = np.dtype(kind).itemsize
     totals = dict(streams.groupBy("part").agg((F.sum(F.octet_length("ids")) / width).cast("long")).collect())

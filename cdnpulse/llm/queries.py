@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdnpulse.llm import classlm, language, mixing, packing, puquality, quality, sharding, similarity, spotsigs, toxicity, whitening
+from cdnpulse.llm.lineage import bound_batches
 
 N_SHARDS = 24
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
@@ -26,6 +28,11 @@ def ranks_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def added_tokens() -> dict[str, int]:
+    """The tokens that this vocabulary has besides its merges."""
+    return packing.read_added_tokens(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def _bytes(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
@@ -48,7 +55,7 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document in sequences of 2,048 tokens."""
-    pieces = packing.pack(_documents(spark, folder), ranks_file())
+    pieces = packing.pack(_documents(spark, folder), ranks_file(), added=added_tokens())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 
