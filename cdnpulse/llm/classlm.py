@@ -42,7 +42,7 @@ CELLS = 2 * CLASSES
 #: Distinct words a task holds before it hands on their counts.
 HELD_WORDS = 500_000
 #: Neighbours a task gathers before it hands on their counts.
-HELD_NEIGHBOURS = 8_000_000
+HELD_NEIGHBOURS = 6_000_000
 BLOCK = 1 << 20
 
 
@@ -57,8 +57,29 @@ def _words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.nd
         yield (row, span_hashes(data, words.start, words.end).view(np.int64) & -CELLS, before << 8 | last, words.text, words.per_text)
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``word, ending, n`` over all texts: hash, last two bytes and count."""
+def store_words(texts: DataFrame) -> DataFrame:
+    """The words of all texts, hashed once and kept for the many passes over them:
+    a row for each block of texts with ``word, ending, per_text`` as arrays."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, word, ending, _, per_text in _words(batch.column(0)):
+                columns = word.astype("<i8"), ending.astype("<u2"), per_text.astype("<u4")
+                yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns], ["word", "ending", "per_text"])
+
+    return _stored(texts.mapInArrow(run, "word binary, ending binary, per_text binary"))
+
+
+def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``word, ending, per_text`` of each stored block."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            word, ending, per_text = (np.frombuffer(batch.column(c)[k].as_buffer(), kind) for c, kind in enumerate(("<i8", "<u2", "<u4")))
+            yield word, ending.astype(np.int32), per_text.astype(np.int64)
+
+
+def count_words(words: DataFrame) -> DataFrame:
+    """``word, ending, n`` over all stored words: hash, last two bytes and count."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
@@ -71,18 +92,17 @@ def count_words(texts: DataFrame) -> DataFrame:
         def out() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(list(map(pa.array, merged())), ["word", "ending", "n"])
 
-        for batch in batches:
-            for _, word, ending, _, _ in _words(batch.column(0)):
-                held.append((word, ending, np.ones(len(word), np.int64)))
-                if sum(len(h[0]) for h in held) > 2 * HELD_WORDS:
-                    held = [merged()]
-                    if len(held[0][0]) > HELD_WORDS:
-                        yield out()
-                        held = []
+        for word, ending, _ in _read_words(batches):
+            held.append((word, ending, np.ones(len(word), np.int64)))
+            if sum(len(h[0]) for h in held) > 2 * HELD_WORDS:
+                held = [merged()]
+                if len(held[0][0]) > HELD_WORDS:
+                    yield out()
+                    held = []
         if held:
             yield out()
 
-    counts = texts.mapInArrow(count, "word long, ending int, n long")
+    counts = words.mapInArrow(count, "word long, ending int, n long")
     return counts.groupBy("word").agg(F.max("ending").alias("ending"), F.sum("n").alias("n"))
 
 
@@ -120,20 +140,19 @@ class Units:
         return unit
 
 
-def count_pairs(texts: DataFrame, units: Units) -> np.ndarray:
-    """How often each unit follows each other one, over all texts."""
+def count_pairs(stored: DataFrame, units: Units) -> np.ndarray:
+    """How often each unit follows each other one, over all stored words."""
     size = units.size
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros(size * size, np.int64)
-        for batch in batches:
-            for _, word, ending, text, per_text in _words(batch.column(0)):
-                chain, _ = _chained(units.of(word, ending), per_text)
-                pairs += np.bincount(chain[:-1] * size + chain[1:], minlength=size * size)
+        for word, ending, per_text in _read_words(batches):
+            chain, _ = _chained(units.of(word, ending), per_text)
+            pairs += np.bincount(chain[:-1] * size + chain[1:], minlength=size * size)
         found = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(pairs[found])], ["pair", "n"])
 
-    sums = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    sums = stored.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(size * size, np.int64)
     out[sums["pair"].to_numpy()] = sums["n"].to_numpy()
     return out.reshape(size, size)
@@ -231,7 +250,7 @@ def _neighbours(block: tuple, shared: Shared) -> tuple[np.ndarray, np.ndarray, n
     """Each word of a block once for the token before it and once for the one
     after it: ``word | side``, that token's class, and its word where the class
     is not shared (class -1)."""
-    _, word, _, _, per_text = block
+    word, _, per_text = block
     at, hit = shared.find(word)
     home = np.where(hit, shared.classes[at], -1) if len(shared.words) else np.full(len(word), -1)
     (words, _), (homes, _) = _chained(word, per_text), _chained(home, per_text)
@@ -242,16 +261,20 @@ def _neighbours(block: tuple, shared: Shared) -> tuple[np.ndarray, np.ndarray, n
             np.concatenate([homes[here - 1], homes[here + 1]]), np.concatenate([words[here - 1], words[here + 1]]))
 
 
-def count_shared_neighbours(texts: DataFrame, shared: Shared) -> DataFrame:
+def count_shared_neighbours(stored: DataFrame, shared: Shared) -> DataFrame:
     """``word, cells``: how often the classes of frequent words stand beside each
     word.  A cell is ``count << 7 | side | class``; a word can have many rows."""
-    sent = texts.sparkSession.sparkContext.broadcast(shared)
+    sent = stored.sparkSession.sparkContext.broadcast(shared)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
         def out() -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate(held), return_counts=True)
+            every = np.concatenate(held)
+            held.clear()
+            every.sort()  # in place, as this is most of what a task holds
+            start = np.flatnonzero(np.diff(every, prepend=~every[:1]))
+            keys, n = every[start], np.diff(start, append=len(every))
             word = keys & -CELLS
             first = np.flatnonzero(np.diff(word, prepend=~word[:1]))
             cells = pa.array((n << CELL_BITS | keys & CELLS - 1).astype(np.int32))
@@ -259,30 +282,27 @@ def count_shared_neighbours(texts: DataFrame, shared: Shared) -> DataFrame:
                 [pa.array(word[first]), pa.ListArray.from_arrays(pa.array(np.append(first, len(keys)), pa.int32()), cells)],
                 ["word", "cells"])
 
-        for batch in batches:
-            for block in _words(batch.column(0)):
-                key, home, _ = _neighbours(block, sent.value)
-                held.append((key | home)[home >= 0])
-                if sum(map(len, held)) > HELD_NEIGHBOURS:
-                    yield out()
-                    held = []
+        for block in _read_words(batches):
+            key, home, _ = _neighbours(block, sent.value)
+            held.append((key | home)[home >= 0])
+            if sum(map(len, held)) > HELD_NEIGHBOURS:
+                yield out()
         if held:
             yield out()
 
-    return texts.mapInArrow(count, "word long, cells array<int>")
+    return stored.mapInArrow(count, "word long, cells array<int>")
 
 
-def list_rare_neighbours(texts: DataFrame, shared: Shared) -> DataFrame:
+def list_rare_neighbours(stored: DataFrame, shared: Shared) -> DataFrame:
     """``rare, key``: every other word with ``word | side`` of each word beside it."""
-    sent = texts.sparkSession.sparkContext.broadcast(shared)
+    sent = stored.sparkSession.sparkContext.broadcast(shared)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in _words(batch.column(0)):
-                key, home, other = _neighbours(block, sent.value)
-                yield pa.RecordBatch.from_arrays([pa.array(other[home < 0]), pa.array(key[home < 0])], ["rare", "key"])
+        for block in _read_words(batches):
+            key, home, other = _neighbours(block, sent.value)
+            yield pa.RecordBatch.from_arrays([pa.array(other[home < 0]), pa.array(key[home < 0])], ["rare", "key"])
 
-    return texts.mapInArrow(find, "rare long, key long")
+    return stored.mapInArrow(find, "rare long, key long")
 
 
 def move_words(classes: DataFrame, neighbours: DataFrame, joint: np.ndarray) -> DataFrame:
@@ -330,8 +350,9 @@ def move_words(classes: DataFrame, neighbours: DataFrame, joint: np.ndarray) ->
     return rows.repartition("word").sortWithinPartitions("word").mapInArrow(move, "word long, ending int, n long, class int")
 
 
-def cluster_words(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """``word, ending, n, class`` for every word of ``vocabulary``.
+def cluster_words(stored: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``word, ending, n, class`` for every word of ``vocabulary``, by its
+    neighbours among the stored words.
 
     Exchange clustering of the most frequent words and of endings gives each word
     its first class.  Then all words move to their best class, sweep by sweep."""
@@ -345,7 +366,7 @@ def cluster_words(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     ending_unit[np.argsort(-tokens, kind="stable")[:CLUSTERED_ENDINGS]] = 1 + CLUSTERED_WORDS + np.arange(CLUSTERED_ENDINGS)
     by_hash = np.argsort(words)
     units = Units(words[by_hash], 1 + by_hash, ending_unit)
-    pairs = count_pairs(texts, units)
+    pairs = count_pairs(stored, units)
     unit_class = cluster_units(pairs)
     member = np.eye(CLASSES)[unit_class]
     joint = member.T @ pairs @ member
@@ -357,14 +378,14 @@ def cluster_words(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     classes = _stored(vocabulary.select("word", "ending", "n").mapInArrow(start, "word long, ending int, n long, class int"))
     shared = _shared(classes)
-    rare = _stored(list_rare_neighbours(texts, shared))
+    rare = _stored(list_rare_neighbours(stored, shared))
     for _ in range(WORD_SWEEPS):
         # No frequent word is among the rare ones, so no key of this join is hot.
         key = F.col("key").bitwiseOR(F.col("class").cast("long"))
         others = rare.join(classes.select(F.col("word").alias("rare"), "class"), "rare").select(
             key.bitwiseAND(F.lit(-CELLS)).alias("word"),
             F.array((key.bitwiseAND(F.lit(CELLS - 1)) + CELLS).cast("int")).alias("cells"))
-        moved = _stored(move_words(classes, count_shared_neighbours(texts, shared).unionByName(others), joint))
+        moved = _stored(move_words(classes, count_shared_neighbours(stored, shared).unionByName(others), joint))
         classes = moved.where("word is not null")
         joint = np.zeros(CLASSES * CLASSES)
         for pair, n in moved.where("word is null").groupBy("class").agg(F.sum("n")).collect():
@@ -408,8 +429,8 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     null ids included; a null text is empty.  Without training rows every token
     counts as unknown.  Other columns are left out."""
     learn = docs.where(training).select(F.col(text).alias("text"))
-    n_texts = learn.count()
-    classes = cluster_words(learn, _stored(count_words(learn)))
+    n_texts, stored = learn.count(), store_words(learn)
+    classes = cluster_words(stored, _stored(count_words(stored)))
     shared = _shared(classes)
     types, tokens = np.zeros(CLASSES), np.zeros(CLASSES)
     for home, n_words, n in classes.groupBy("class").agg(F.count("*"), F.sum("n")).collect():

@@ -104,8 +104,10 @@ def test_packed_ids_round_trip(spark):
 
     folder = os.environ["TOKENIZER_DIR"]
     coder = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    texts = ["it's  we'll\n\n go", " lead", "end ", "¿qué? ¡sí!", "a　 b", "x " * 50, "", "tab\t x\n y"]
-    pieces = packing.pack(_docs(spark, texts), os.path.join(folder, "byte_bpe_50k.tiktoken"), length=16).collect()
+    texts = ["it's  we'll\n\n go", " lead", "end ", "¿qué? ¡sí!", "a　 b", "x " * 50, "", "tab\t x\n y",
+             "one <|endoftext|> two", "<|endoftext|><|endoftext|>", "no <|endofte|endoftext|>"]
+    added = packing.read_added_tokens(os.path.join(folder, "byte_bpe_50k.json"))
+    pieces = packing.pack(_docs(spark, texts), os.path.join(folder, "byte_bpe_50k.tiktoken"), length=16, added=added).collect()
     found = collections.defaultdict(list)
     for piece in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
         assert piece.start == len(found[piece.doc_id]) and piece.offset + piece.length <= 16
@@ -142,6 +144,26 @@ def test_lexicon_sees_through_disguise_and_spares_exceptions():
     assert lexicon.score("a clown fish") < 0.5 and lexicon.score(None) < 0.5
 
 
+def test_an_exception_never_erases_an_entry():
+    # Invented sentences for this test.
+    labelled = [(f"truly a clown number {k}", 1) for k in range(30)]
+    labelled += [(f"a calm day number {k}", 0) for k in range(300)] + [("he was no clown", 0)] * 3
+    lexicon = toxicity.learn_lexicon(labelled)
+    assert lexicon.score("such a clown") > 0.5 > lexicon.score("a calm day")
+
+
+def test_texts_with_a_common_ending_are_not_all_compared(spark):
+    ending = " one two three four five six"
+    texts = [" ".join(f"w{k}x{j}" for j in range(5)) + ending for k in range(3000)] + ["w7x0 w7x1 w7x2 w7x3 w7x4 one two three four five six"]
+    counted, open_pairs = [], similarity._open_pairs
+    try:
+        similarity._open_pairs = lambda held: counted.append(open_pairs(held)) or counted[-1]
+        linked = similarity.link_documents(_docs(spark, texts)).collect()
+    finally:
+        similarity._open_pairs = open_pairs
+    assert len({r.component_id for r in linked}) == 3000 and counted[0].count() < 3000
+
+
 def test_rates_meet_targets(spark):
     rng = np.random.default_rng(3)
     p = rng.dirichlet([0.3, 0.3, 0.3], 500)
@@ -205,7 +227,8 @@ def test_every_word_is_classed_by_its_neighbours(spark, monkeypatch):
     random.seed(4)
     nouns, verbs = [f"n{k}xx" for k in range(1500)], [f"v{k}xx" for k in range(1500)]  # all of one ending
     texts = _docs(spark, [" ".join(random.choice(verbs if k % 2 else nouns) for k in range(40)) for _ in range(1500)]).select("text")
-    found = classlm.cluster_words(texts, classlm.count_words(texts)).toArrow()
+    stored = classlm.store_words(texts)
+    found = classlm.cluster_words(stored, classlm.count_words(stored)).toArrow()
     home = dict(zip(found["word"].to_pylist(), found["class"].to_pylist()))
     assert len(home) == 3000
     [(_, words, *_)] = classlm._words(texts.sparkSession.createDataFrame([(" ".join(nouns + verbs),)], "text string").toArrow()["text"].chunk(0))
