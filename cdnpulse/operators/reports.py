@@ -21,13 +21,15 @@ from cdnpulse.operators.requests import BASE_KEYS
 from cdnpulse.rules import DEFAULT_RULES, Rules
 
 SUM_DECIMAL = "decimal(38,9)"
+# Binary logarithm of a sketch's registers: 4,096 give a standard error of 1.6 %.
+SKETCH_SIZE = 12
 
 
 @dataclass(frozen=True)
 class Measure:
     name: str
     expr: Callable[[], Column]
-    merge: str  # "sum", "min" or "max"
+    merge: str  # "sum", "min", "max" or "union" (of sketches)
     dtype: str
 
 
@@ -157,6 +159,11 @@ REPORTS: dict[str, Report] = {
          Measure("bytes", _sum_bytes(), "sum", SUM_DECIMAL),
          Measure("size", lambda: F.max("bytes"), "max", "decimal(30,9)")),
         where=large_download),
+    "client_summaries": Report(
+        "client_summaries", (),
+        (Measure("requests", _count, "sum", "bigint"),
+         Measure("clients", lambda: F.hll_sketch_agg("ip_num", SKETCH_SIZE), "union", "binary")),
+        where=lambda rules: F.col("registered")),
 }
 
 # Reports whose rows are kept per run and merged per day.
@@ -164,6 +171,10 @@ PARTIAL_REPORTS = ("cache_hits", "visitor_summary", "crawler_visits", "client_tr
                    "referrers", "page_file_requests", "image_traffic", "url_visits",
                    "downloads")
 
+# All rows kept per run: the reports, and the sketches that answer for unique
+# clients over several days.
+STORED_REPORTS = PARTIAL_REPORTS + ("client_summaries",)
+
 # Daily table of each merged report.
 DAILY_OF = {
     "cache_hits": "daily_cache_hits",
@@ -193,7 +204,7 @@ def compute(report: Report, requests: DataFrame, rules: Rules = DEFAULT_RULES,
 
 
 def merge_expr(m: Measure) -> Column:
-    fn = {"sum": F.sum, "min": F.min, "max": F.max}[m.merge]
+    fn = {"sum": F.sum, "min": F.min, "max": F.max, "union": F.hll_union_agg}[m.merge]
     return fn(m.name).cast(m.dtype).alias(m.name)
 
 
@@ -231,7 +242,7 @@ def unique_clients(visitors: DataFrame, dimension: str) -> DataFrame:
         F.count_distinct("ip_num").cast("bigint").alias("unique_ips"))
 
 
-def client_sketches(visitors: DataFrame, lg_config_k: int = 12,
+def client_sketches(visitors: DataFrame, lg_config_k: int = SKETCH_SIZE,
                     extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Mergeable HyperLogLog sketches of client numbers per base key,
     dimension ('area', 'isp', 'status') and code, with exact requests and

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from cdnpulse import tables as T
 from cdnpulse.operators import billing as B
+from cdnpulse.operators import caching as CA
+from cdnpulse.operators import clients as CL
 from cdnpulse.operators import daily as M
 from cdnpulse.operators import export as X
 from cdnpulse.plans import jobs as J
@@ -456,6 +458,31 @@ def compact_partials(spark: SparkSession, folder: str) -> DataFrame:
     return found
 
 
+def weekly_unique_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's estimated unique clients over seven days, from the summaries
+    that each collector file's run has stored; every run is written twice."""
+    out_root = _work(spark, "weekly")
+    reqs = _runs_by_file(spark, folder, T.COLLECTOR_LINES)
+    for _ in range(2):
+        J.write_report_partials(reqs, out_root, names=("client_summaries",), small_runs=True)
+    RN.record_runs(reqs.select("batch_id").distinct(), os.path.join(out_root, "finished_runs"))
+    return J.weekly_unique_clients(spark, out_root)
+
+
+# --------------------------------------------------------------------------
+# Abuse and caching
+
+
+def busiest_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients with a far larger share of a domain's hourly traffic than usual."""
+    return CL.busiest_clients(requests(spark, folder, table=T.BUSY_LINES))
+
+
+def avoidable_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that a node fetched again within a day of delivering them."""
+    return CA.avoidable_misses(requests(spark, folder))
+
+
 # --------------------------------------------------------------------------
 # Bandwidth table
 

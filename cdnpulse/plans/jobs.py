@@ -30,6 +30,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdnpulse.operators import clients as CL
 from cdnpulse.operators import daily as M
 from cdnpulse.operators import reports as R
 from cdnpulse.operators.lookups import sized_broadcast
@@ -133,7 +134,7 @@ def record_finished(spark: SparkSession, out_root: str, batch_ids: list[str]) ->
 
 
 def report_partials(requests: DataFrame, rules: Rules = DEFAULT_RULES,
-                    names: tuple[str, ...] = R.PARTIAL_REPORTS) -> dict[str, DataFrame]:
+                    names: tuple[str, ...] = R.STORED_REPORTS) -> dict[str, DataFrame]:
     """The partial reports of requests carrying a ``batch_id``."""
     return {name: R.compute(R.REPORTS[name], requests, rules, extra_keys=("batch_id",))
             for name in names}
@@ -141,7 +142,7 @@ def report_partials(requests: DataFrame, rules: Rules = DEFAULT_RULES,
 
 def write_report_partials(requests: DataFrame, out_root: str,
                           batch_ids: Iterable[str] = (), rules: Rules = DEFAULT_RULES,
-                          names: tuple[str, ...] = R.PARTIAL_REPORTS, small_runs: bool = False) -> None:
+                          names: tuple[str, ...] = R.STORED_REPORTS, small_runs: bool = False) -> None:
     """Write the partial reports ``names`` of ``requests``, replacing their
     batches and those in ``batch_ids``."""
     for name, rows in report_partials(requests, rules, names).items():
@@ -167,7 +168,7 @@ def read_partials(spark: SparkSession, out_root: str, report: str, days: list |
 def compact_partials(spark: SparkSession, out_root: str, days: list | None = None) -> None:
     """Merge the small folders of finished runs into one folder per report and day."""
     runs = finished_runs(spark, out_root)
-    for report in R.PARTIAL_REPORTS:
+    for report in R.STORED_REPORTS:
         P.compact_days(spark, _path(out_root, "partials", report),
                        schema_of(spark, R.partial_schema(R.REPORTS[report])), runs, days)
 
@@ -183,7 +184,7 @@ def process_lines(spark: SparkSession, lines: DataFrame, dims: Dimensions, out_r
                   batch_ids: list[str], rules: Rules = DEFAULT_RULES,
                   add_hosts: bool = False) -> tuple[int, bool]:
     """The body of a report run over ``lines`` carrying a ``batch_id``:
-    quarantine, unregistered hosts, bandwidth, nine partials.  Returns the
+    quarantine, unregistered hosts, bandwidth, nine partials, client summaries.  Returns the
     number of unregistered hosts and whether the bandwidth rows reached their
     table (else they are dead letters).  With ``add_hosts`` the run's hosts join
     the list of earlier ones instead of replacing it."""
@@ -350,6 +351,13 @@ def read_daily(spark: SparkSession, out_root: str, name: str, days: list | None
     return TB.read_days(spark, _path(out_root, "daily", name), daily_schema(name), days)
 
 
+def weekly_unique_clients(spark: SparkSession, out_root: str) -> DataFrame:
+    """Unique clients of each customer over the seven days up to every event day,
+    from the stored summaries of finished runs."""
+    summaries = read_partials(spark, out_root, "client_summaries")
+    return CL.weekly_unique_clients(summaries, summaries.agg(F.max("day")).first()[0])
+
+
 # --------------------------------------------------------------------------
 # Archive run
 

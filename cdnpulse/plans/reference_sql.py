@@ -26,8 +26,11 @@ SAME_AS = {
     "write_unregistered_hosts": "unregistered_hosts",
 }
 
+# Queries over lines of another table than the log lines.
+LINES_OF = {"busiest_clients": "busy_lines"}
+
 INPUT_TABLES = ("log_lines", "domain_conf", "node_conf", "ip_ranges", "hit_history",
-                "failed_rows", "log_messages", "commit_offsets")
+                "failed_rows", "log_messages", "commit_offsets", "busy_lines")
 
 
 def names() -> list[str]:
@@ -41,6 +44,7 @@ def reference_sql(name: str) -> str:
         return COMPOSED[name]()
     tail = (SQL_DIR / f"{SAME_AS.get(name, name)}.sql").read_text()
     prefix = (SQL_DIR / "request_fact.sql").read_text()
+    prefix = prefix.replace("FROM log_lines", f"FROM {LINES_OF.get(name, 'log_lines')}")
     if tail.lstrip().startswith(","):
         return f"WITH {prefix}{tail}"
     return f"WITH {prefix}\n{tail}"

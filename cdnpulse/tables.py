@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 LOG_LINES = "log_lines"
 COLLECTOR_LINES = "collector_lines"
+BUSY_LINES = "busy_lines"
 LOG_MESSAGES = "log_messages"
 DOMAIN_CONF = "domain_conf"
 NODE_CONF = "node_conf"
