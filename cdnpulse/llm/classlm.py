@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdnpulse.llm.textarrays import LOWER, find_words, span_hashes, text_blocks
+from cdnpulse.llm.textarrays import LOWER, find_words, release_memory, span_hashes, text_blocks, tidy
 from cdnpulse.session import new_work_dir
 
 #: Words whose counts are sent to every task: at most so many.
@@ -67,7 +67,7 @@ def store_words(texts: DataFrame) -> DataFrame:
                 columns = word.astype("<i8"), ending.astype("<u2"), per_text.astype("<u4")
                 yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns], ["word", "ending", "per_text"])
 
-    return _stored(texts.mapInArrow(run, "word binary, ending binary, per_text binary"))
+    return _stored(texts.mapInArrow(tidy(run), "word binary, ending binary, per_text binary"))
 
 
 def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -99,10 +99,11 @@ def count_words(words: DataFrame) -> DataFrame:
                 if len(held[0][0]) > HELD_WORDS:
                     yield out()
                     held = []
+                    release_memory()
         if held:
             yield out()
 
-    counts = words.mapInArrow(count, "word long, ending int, n long")
+    counts = words.mapInArrow(tidy(count), "word long, ending int, n long")
     return counts.groupBy("word").agg(F.max("ending").alias("ending"), F.sum("n").alias("n"))
 
 
@@ -152,7 +153,7 @@ def count_pairs(stored: DataFrame, units: Units) -> np.ndarray:
         found = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(pairs[found])], ["pair", "n"])
 
-    sums = stored.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    sums = stored.mapInArrow(tidy(count), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(size * size, np.int64)
     out[sums["pair"].to_numpy()] = sums["n"].to_numpy()
     return out.reshape(size, size)
@@ -287,10 +288,11 @@ def count_shared_neighbours(stored: DataFrame, shared: Shared) -> DataFrame:
             held.append((key | home)[home >= 0])
             if sum(map(len, held)) > HELD_NEIGHBOURS:
                 yield out()
+                release_memory()
         if held:
             yield out()
 
-    return stored.mapInArrow(count, "word long, cells array<int>")
+    return stored.mapInArrow(tidy(count), "word long, cells array<int>")
 
 
 def list_rare_neighbours(stored: DataFrame, shared: Shared) -> DataFrame:
@@ -302,7 +304,7 @@ def list_rare_neighbours(stored: DataFrame, shared: Shared) -> DataFrame:
             key, home, other = _neighbours(block, sent.value)
             yield pa.RecordBatch.from_arrays([pa.array(other[home < 0]), pa.array(key[home < 0])], ["rare", "key"])
 
-    return stored.mapInArrow(find, "rare long, key long")
+    return stored.mapInArrow(tidy(find), "rare long, key long")
 
 
 def move_words(classes: DataFrame, neighbours: DataFrame, joint: np.ndarray) -> DataFrame:
@@ -347,7 +349,7 @@ def move_words(classes: DataFrame, neighbours: DataFrame, joint: np.ndarray) ->
 
     rows = classes.select("word", "ending", "n", F.lit(None).cast("array<int>").alias("cells")).unionByName(
         neighbours, allowMissingColumns=True)
-    return rows.repartition("word").sortWithinPartitions("word").mapInArrow(move, "word long, ending int, n long, class int")
+    return rows.repartition("word").sortWithinPartitions("word").mapInArrow(tidy(move), "word long, ending int, n long, class int")
 
 
 def cluster_words(stored: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -376,7 +378,7 @@ def cluster_words(stored: DataFrame, vocabulary: DataFrame) -> DataFrame:
             home = unit_class[units.of(batch.column(0).to_numpy(), batch.column(1).to_numpy())]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(home, pa.int32())], ["word", "ending", "n", "class"])
 
-    classes = _stored(vocabulary.select("word", "ending", "n").mapInArrow(start, "word long, ending int, n long, class int"))
+    classes = _stored(vocabulary.select("word", "ending", "n").mapInArrow(tidy(start), "word long, ending int, n long, class int"))
     shared = _shared(classes)
     rare = _stored(list_rare_neighbours(stored, shared))
     for _ in range(WORD_SWEEPS):
@@ -407,7 +409,7 @@ def count_moves(chains: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(pairs[found])], ["pair", "n"])
 
     out = np.zeros(CLASSES * CLASSES)
-    for pair, n in chains.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
+    for pair, n in chains.mapInArrow(tidy(count), "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
         out[pair] = n
     return out.reshape(CLASSES, CLASSES)
 
@@ -466,7 +468,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    coded = _stored(rows.mapInArrow(encode, f"doc_id {id_type}, training boolean, row long, known long, logs double, "
+    coded = _stored(rows.mapInArrow(tidy(encode), f"doc_id {id_type}, training boolean, row long, known long, logs double, "
                                             "chain binary, rare array<long>, place array<long>"))
 
     # No frequent word is left among the rare ones, so no key of this join is hot.
@@ -489,7 +491,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
                 [*batch.columns[:4], pa.array([raw[a:b] for a, b in zip(stops - size, stops)], pa.binary())],
                 ["doc_id", "training", "known", "logs", "chain"])
 
-    filled = _stored(joined.mapInArrow(fill, f"doc_id {id_type}, training boolean, known long, logs double, chain binary"))
+    filled = _stored(joined.mapInArrow(tidy(fill), f"doc_id {id_type}, training boolean, known long, logs double, chain binary"))
     joint = count_moves(filled.where("training").select("chain")) + 0.5
     moves = np.log10(joint / joint.sum(axis=1, keepdims=True))
     # Each class keeps the weight of half a count for words never seen.  The end
@@ -506,7 +508,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     n_tokens, n_types = int(tokens.sum()) + n_texts, int(types.sum()) + (n_texts > 0)
     base_spread = float(np.log10(n_tokens + 0.5 * (n_types + 1)))
     scored = filled.select("doc_id", "known", "logs", "chain").mapInArrow(
-        score, f"doc_id {id_type}, known long, logs double, n_tokens long, moves double")
+        tidy(score), f"doc_id {id_type}, known long, logs double, n_tokens long, moves double")
     return scored.select(
         "doc_id", "n_tokens", (F.col("known") + int(n_tokens > 0)).alias("n_known"), F.lit(n_tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + float(np.log10(n_texts + 0.5)) - F.col("n_tokens") * base_spread).alias("base_score"),

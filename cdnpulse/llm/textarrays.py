@@ -9,7 +9,7 @@ Hashes depend only on the bytes hashed, so they agree between tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,6 +37,22 @@ def _powers(base: int, n: int) -> np.ndarray:
 _POWER, _UNPOWER = _powers(_BASE, BLOCK_BYTES + 1), _powers(_UNBASE, BLOCK_BYTES + 1)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.  Python workers outlive their tasks, so
+    what one stage has freed but kept would add to the memory of the next."""
+    pa.system_memory_pool().release_unused()
+
+
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run``, a function for ``mapInArrow``, which gives its memory back when it
+    ends.  Of Arrow's allocators only the system's does so."""
+    def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.set_memory_pool(pa.system_memory_pool())
+        yield from run(batches)
+        release_memory()
+    return tidied
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that near values get unrelated results."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
