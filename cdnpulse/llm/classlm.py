@@ -40,9 +40,9 @@ WORD_SWEEPS = 3
 CELL_BITS = 7
 CELLS = 2 * CLASSES
 #: Distinct words a task holds before it hands on their counts.
-HELD_WORDS = 500_000
+HELD_WORDS = 250_000
 #: Neighbours a task gathers before it hands on their counts.
-HELD_NEIGHBOURS = 6_000_000
+HELD_NEIGHBOURS = 4_000_000
 BLOCK = 1 << 20
 
 
@@ -93,7 +93,9 @@ def count_words(words: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays(list(map(pa.array, merged())), ["word", "ending", "n"])
 
         for word, ending, _ in _read_words(batches):
-            held.append((word, ending, np.ones(len(word), np.int64)))
+            # Distinct words only, so that no block stays in memory whole.
+            word, first, n = np.unique(word, return_index=True, return_counts=True)
+            held.append((word, ending[first], n))
             if sum(len(h[0]) for h in held) > 2 * HELD_WORDS:
                 held = [merged()]
                 if len(held[0][0]) > HELD_WORDS:
@@ -274,8 +276,11 @@ def count_shared_neighbours(stored: DataFrame, shared: Shared) -> DataFrame:
             every = np.concatenate(held)
             held.clear()
             every.sort()  # in place, as this is most of what a task holds
-            start = np.flatnonzero(np.diff(every, prepend=~every[:1]))
+            new = np.ones(len(every), bool)
+            np.not_equal(every[1:], every[:-1], out=new[1:])
+            start = np.flatnonzero(new)
             keys, n = every[start], np.diff(start, append=len(every))
+            del every, new, start
             word = keys & -CELLS
             first = np.flatnonzero(np.diff(word, prepend=~word[:1]))
             cells = pa.array((n << CELL_BITS | keys & CELLS - 1).astype(np.int32))
