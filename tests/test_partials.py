@@ -70,3 +70,21 @@ def test_finished_run_is_written_again_after_merging(spark, table, runs):
     assert _read(spark, table) == sorted([ROWS[0], ROWS[1], ROWS[4], ("b2", D3, "a.test", 8)])
     partials.rewrite_finished(spark.createDataFrame([("b1", D3, "a.test", 6)], SCHEMA), str(table), schema, runs, ["b1"])
     assert _read(spark, table) == sorted([ROWS[4], ("b2", D3, "a.test", 8), ("b1", D3, "a.test", 6)])
+
+
+def test_many_small_runs_share_folders_and_are_replaced_one_by_one(spark, table, runs):
+    many = [(f"s{k}", day, "a.test", k) for k in range(200) for day in (D1, D2)]
+    for _ in range(2):
+        partials.write_partial(spark.createDataFrame([*many, ("b1", D1, "a.test", 5)], SCHEMA), str(table), small_runs=True)
+    assert len(_folders(table)) <= 4 + 2 * partials.SHARED_FOLDERS
+    want = [*many, ("b1", D1, "a.test", 5), *ROWS[1:]]
+    assert _read(spark, table) == sorted(want)
+    # One run is written again by itself, another is retaken on another day.
+    partials.write_partial(spark.createDataFrame([("s7", D1, "a.test", 0)], SCHEMA), str(table))
+    partials.write_partial(spark.createDataFrame([("s8", D3, "a.test", 0)], SCHEMA), str(table), ["s8"])
+    want = [row for row in want if row[:2] != ("s7", D1) and row[0] != "s8"] + [("s7", D1, "a.test", 0), ("s8", D3, "a.test", 0)]
+    assert _read(spark, table) == sorted(want)
+    for _ in range(2):
+        partials.compact_days(spark, str(table), StructType.fromDDL(SCHEMA), runs)
+        assert _read(spark, table) == sorted(want)
+        assert "day=2025-06-01" in _folders(table) and not any("batch_id=" in folder for folder in _folders(table))
