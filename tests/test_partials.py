@@ -87,4 +87,13 @@ def test_many_small_runs_share_folders_and_are_replaced_one_by_one(spark, table,
     for _ in range(2):
         partials.compact_days(spark, str(table), StructType.fromDDL(SCHEMA), runs)
         assert _read(spark, table) == sorted(want)
-        assert "day=2025-06-01" in _folders(table) and not any("batch_id=" in folder for folder in _folders(table))
+        first = [folder for folder in _folders(table) if folder.startswith("day=2025-06-01")]
+        assert "day=2025-06-01" in first and not any("batch_id=" in folder for folder in first)
+
+
+def test_day_is_read_from_few_files_however_many_runs_it_has(spark, tmp_path):
+    many = [(f"s{k}", day, "a.test", k) for k in range(60) for day in (D1, D2)]
+    partials.write_partial(spark.createDataFrame(many, SCHEMA), str(tmp_path), small_runs=True)
+    some = spark.createDataFrame([("s1",), ("s2",)], "batch_id string")
+    assert _read(spark, tmp_path, [D2], some) == [("s1", D2, "a.test", 1), ("s2", D2, "a.test", 2)]
+    assert len(partials.read_partial(spark, str(tmp_path), StructType.fromDDL(SCHEMA), [D2]).inputFiles()) < 10
