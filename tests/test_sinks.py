@@ -77,3 +77,14 @@ def test_replace_days_leaves_other_days(spark):
     TB.replace_days(spark.createDataFrame([(d2, "b.test", 7)], schema), table)
     got = sorted(tuple(r) for r in TB.read_days(spark, table, schema).collect())
     assert got == [(d1, "a.test", 1), (d1, "a.test", 1), (d2, "b.test", 7)]
+
+
+BANDWIDTH = [(f"run{k}", dt.date(2025, 6, 1), "a.test", 0, 1, 1, 1, dt.datetime(2025, 6, 1, 0, 5 * (k % 2)), "203.0.113.1",
+              Decimal(8 * k), Decimal(0)) for k in range(60)]  # made-up runs
+
+
+def test_bandwidth_of_many_runs_takes_few_folders(spark, tmp_path):
+    rows = spark.createDataFrame(BANDWIDTH, TB.BANDWIDTH_SCHEMA)
+    assert TB.append_bandwidth(rows, str(tmp_path / "bandwidth"), str(tmp_path / "dead"), small_runs=True)
+    assert len({f.parent for f in (tmp_path / "bandwidth").rglob("part-*.parquet")}) < 10
+    assert sorted(map(tuple, TB.read_bandwidth(spark, str(tmp_path / "bandwidth")).collect())) == sorted(BANDWIDTH)
