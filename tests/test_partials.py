@@ -3,6 +3,7 @@ made up."""
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 from pathlib import Path
 
@@ -97,3 +98,14 @@ def test_day_is_read_from_few_files_however_many_runs_it_has(spark, tmp_path):
     some = spark.createDataFrame([("s1",), ("s2",)], "batch_id string")
     assert _read(spark, tmp_path, [D2], some) == [("s1", D2, "a.test", 1), ("s2", D2, "a.test", 2)]
     assert len(partials.read_partial(spark, str(tmp_path), StructType.fromDDL(SCHEMA), [D2]).inputFiles()) < 10
+
+
+def test_rows_without_day_or_run_are_kept_and_replaced_too(spark, tmp_path):
+    rows = [(run, day, "a.test", 1) for run in ("b1", "b2", "b3") for day in (D1, None)] + [(None, D1, "a.test", 1)]
+    partials.write_partial(spark.createDataFrame(rows, SCHEMA), str(tmp_path), small_runs=True)
+    again = [("b1", None, "a.test", 2), (None, D1, "a.test", 2)]
+    want = collections.Counter(rows[:1] + rows[2:-1] + again)
+    for small_runs in (True, False, True):
+        partials.write_partial(spark.createDataFrame(again, SCHEMA), str(tmp_path), small_runs=small_runs)
+        found = partials.read_partial(spark, str(tmp_path), StructType.fromDDL(SCHEMA))
+        assert collections.Counter(map(tuple, found.collect())) == want
