@@ -138,3 +138,25 @@ def test_reject_reasons_in_order(spark):
                                "file_name string, line_no bigint, value string")
     got = [r.reject_reason for r in judge_lines(df, registry).orderBy("line_no").collect()]
     assert got == [None, "malformed", "cache_clear", "malformed", "unregistered_error", "purge", None]
+
+
+def test_a_line_is_cut_into_its_groups_once(spark, capsys):
+    """The replacement that names the thirteenth group stands once in the plan."""
+    lines = spark.createDataFrame([("f.log", 1, BASE)], "file_name string, line_no bigint, value string")
+    with_parsed(lines).explain()
+    assert capsys.readouterr().out.count("$13") == 1
+
+
+def test_hash_id_reads_the_text_once(spark, capsys):
+    texts = ["", "a", "/img/x.jpg?q=1", "\u4e2d\U0001f600", "polygenelubricants", None]
+    hashed = spark.createDataFrame([(t,) for t in texts], "t string").select(C.java_string_hash(F.col("t")).alias("id"))
+    hashed.explain()
+    assert capsys.readouterr().out.count("hex(") == 1
+
+    def expected(text):
+        data, h = (text or "").encode("utf-16-be"), 0
+        for k in range(0, len(data), 2):
+            h = (31 * h + int.from_bytes(data[k:k + 2], "big")) % 2**32
+        return h - 2**32 if h >= 2**31 else h
+
+    assert [r[0] for r in hashed.collect()] == [expected(t) for t in texts]
