@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from cdnpulse.llm import (classlm, language, mixing, packing, preferences, quality, sharding, similarity, spotsigs,
                           toxicity)
+from cdnpulse.llm.lineage import checkpointed
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, label string"
 
@@ -84,6 +86,21 @@ def test_links_equal_brute_force(spark):
     assert kept == set(least)
 
 
+def test_a_kept_table_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        files = disk.getAllFiles()
+        return {name for k in range(files.size()) if (name := files.apply(k).getName()).startswith("shuffle_")}
+
+    before = shuffle_files()
+    kept = checkpointed(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count())
+    until = time.monotonic() + 10
+    while (left := shuffle_files() - before) and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not left and kept.count() == 7
+
+
 def test_shards_are_even_and_adding_one_moves_few(spark):
     docs = spark.range(5000).withColumnRenamed("id", "doc_id")
 
