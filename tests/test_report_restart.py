@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cdnpulse.plans import catalog, jobs
-from cdnpulse.sinks import tables
+from cdnpulse.sinks import files, tables
 from cdnpulse.sinks.hosts import read_unregistered_hosts
 
 
@@ -53,6 +53,29 @@ def test_restart_equals_one_clean_run(spark, sf_small, tmp_path, monkeypatch, st
     assert _outputs(spark, root)[0]
 
 
+def test_runs_read_their_log_folder_as_a_whole(spark, sf_small, tmp_path, monkeypatch):
+    logs, root, asked = _log_folder(spark, sf_small, tmp_path / "logs"), str(tmp_path / "out"), []
+    read = jobs.read_logs
+    monkeypatch.setattr(jobs, "read_logs", lambda session, paths, *a: asked.append(paths) or read(session, paths, *a))
+    dims = catalog.load_dimensions(spark, sf_small)
+    jobs.run_reports(spark, logs, dims, root)
+    first = sum(r.lines for r in jobs.run_archive(spark, logs, dims.registry, root).collect())
+    for k in range(2):  # of three finished files only the new one is archived
+        (tmp_path / "logs" / "edge2.finsh").write_bytes((tmp_path / "logs" / "edge0.finsh").read_bytes())
+        both = sum(r.lines for r in jobs.run_archive(spark, logs, dims.registry, root).collect() or [])
+        assert (first < both < 2 * first) if k == 0 else both == 0
+    assert asked[1:] == [logs] * 2
+
+
+def test_listed_names_are_those_of_plain_files(spark, tmp_path):
+    for name in ("b 1%.log", "a,+.log", "c.collect"):
+        (tmp_path / name).write_text("")
+    (tmp_path / "folder.log").mkdir()
+    (tmp_path / "folder.log" / "inner.log").write_text("")
+    assert files.list_files(spark, str(tmp_path)) == ["a,+.log", "b 1%.log", "c.collect"]
+    assert files.list_files(spark, str(tmp_path / "none")) == []
+
+
 def test_missing_host_list_is_empty(spark, tmp_path):
     assert read_unregistered_hosts(spark, str(tmp_path / "none")).collect() == []
 
