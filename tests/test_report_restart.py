@@ -64,7 +64,7 @@ def test_runs_read_their_log_folder_as_a_whole(spark, sf_small, tmp_path, monkey
         (tmp_path / "logs" / "edge2.finsh").write_bytes((tmp_path / "logs" / "edge0.finsh").read_bytes())
         both = sum(r.lines for r in jobs.run_archive(spark, logs, dims.registry, root).collect() or [])
         assert (first < both < 2 * first) if k == 0 else both == 0
-    assert asked[1:] == [logs] * 2
+    assert asked == [logs] * 3
 
 
 def test_listed_names_are_those_of_plain_files(spark, tmp_path):
