@@ -8,6 +8,7 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +87,24 @@ def test_links_equal_brute_force(spark):
     assert kept == set(least)
 
 
+def test_links_do_not_depend_on_which_shingles_count_as_frequent(spark, monkeypatch):
+    random.seed(9)
+    base = [[f"w{random.randrange(300)}" for _ in range(60)] for _ in range(4)]
+    texts = []
+    for k in range(80):
+        words = list(base[k % 4])
+        for _ in range(random.randrange(4)):
+            words[random.randrange(len(words))] = f"x{random.randrange(50)}"
+        texts.append(" ".join(words))
+    docs = _docs(spark, texts)
+    every = np.unique(np.concatenate([s for _, s, _ in similarity.shingle_sets(pa.array(texts))]))
+    found = []
+    for frequent in (every[:0], every[::2], every):
+        monkeypatch.setattr(similarity, "frequent_shingles", lambda _: frequent)
+        found.append(sorted((r.doc_id, r.component_id) for r in similarity.link_documents(docs).collect()))
+    assert len({c for _, c in found[0]}) < 80 and all(f == found[0] for f in found)
+
+
 def test_a_kept_table_leaves_no_shuffle_files(spark):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
