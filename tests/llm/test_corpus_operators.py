@@ -105,7 +105,7 @@ def test_links_do_not_depend_on_which_shingles_count_as_frequent(spark, monkeypa
     assert len({c for _, c in found[0]}) < 80 and all(f == found[0] for f in found)
 
 
-def test_a_kept_table_leaves_no_shuffle_files(spark):
+def _leaves_no_shuffle_files(spark, keep):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
     def shuffle_files():
@@ -113,13 +113,21 @@ def test_a_kept_table_leaves_no_shuffle_files(spark):
         return {name for k in range(files.size()) if (name := files.apply(k).getName()).startswith("shuffle_")}
 
     before = shuffle_files()
-    kept = checkpointed(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count())
+    kept = keep(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count())
     until = time.monotonic() + 10
     while (left := shuffle_files() - before) and time.monotonic() < until:
         time.sleep(0.1)
     assert not left and kept.count() == 7
 
 
+def test_a_kept_table_leaves_no_shuffle_files(spark):
+    _leaves_no_shuffle_files(spark, checkpointed)
+
+
+def test_tables_of_the_class_model_leave_no_shuffle_files(spark):
+    _leaves_no_shuffle_files(spark, classlm._stored)
+
+
 def test_shards_are_even_and_adding_one_moves_few(spark):
     docs = spark.range(5000).withColumnRenamed("id", "doc_id")
 
@@ -271,3 +279,16 @@ def test_every_word_is_classed_by_its_neighbours(spark, monkeypatch):
     used = [collections.Counter(home[w] for w in part) for part in (words[:1500].tolist(), words[1500:].tolist())]
     mixed = sum(min(used[0][c], used[1][c]) for c in range(classlm.CLASSES))
     assert mixed < 30
+
+
+def test_word_classes_do_not_depend_on_how_the_vocabulary_is_parted(spark, monkeypatch):
+    monkeypatch.setattr(classlm, "SHARED_WORDS", 50)  # so that most words meet their class in a join
+    random.seed(6)
+    texts = _docs(spark, [" ".join(f"w{int(random.paretovariate(0.6)) % 900}" for _ in range(60)) for _ in range(300)]).select("text")
+    stored = classlm.store_words(texts)
+    vocabulary = classlm.count_words(stored)
+    whole = sorted(map(tuple, classlm.cluster_words(stored, vocabulary).collect()))
+    monkeypatch.setattr(classlm, "PART_TOKENS", 1000)
+    monkeypatch.setattr(classlm, "MOVED_WORDS", 7)
+    monkeypatch.setattr(classlm, "HELD_NEIGHBOURS", 2000)
+    assert sorted(map(tuple, classlm.cluster_words(stored, vocabulary).collect())) == whole
