write_partials: keep the report that is written twice, not the requests

Symptom: write_partials kept every column of every request and computed the same cache-hit report from them for each of its two writes, then read the requests a third time to list the runs.
Evidence: Over 100,992 log lines, 44 MB were shuffled and an executor used up to 1,499 MB. The kept requests had 35 columns, of which the report reads 9.
Fix: The report itself is kept. Both writes and the list of runs use its rows, and Spark leaves out the request columns that it does not need.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1113 -> 846 s, shuffle 3.11 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 2.23 GB, longest task 54 -> 35 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5500 -> 3745 s, shuffle 18.63 -> 15.95 GB, spill 0.00 -> 0.00 GB, read 21.21 -> 13.26 GB, longest task 111 -> 66 s, peak JVM execution memory of a task 1342 -> 906 MB; with hot keys, at 1 GB of input CPU 1085 -> 850 s, shuffle 3.11 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 2.23 GB, longest task 54 -> 36 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -417,11 +417,13 @@ def union_partials(spark: SparkSession, folder: str) -> DataFrame:
 def write_partials(spark: SparkSession, folder: str) -> DataFrame:
     """Cache-hit partials of every run written twice, read back."""
     out_root = _work(spark, "partials")
-    reqs = _runs_by_file(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    reqs = _runs_by_file(spark, folder)
+    # Both writes compute this report; Spark then takes the rows that are kept here.
+    hits = J.report_partials(reqs, names=("cache_hits",))["cache_hits"].persist(StorageLevel.MEMORY_AND_DISK)
     J.write_report_partials(reqs, out_root, names=("cache_hits",), small_runs=True)
     J.write_report_partials(reqs, out_root, names=("cache_hits",), small_runs=True)
-    RN.record_runs(reqs.select("batch_id").distinct(), os.path.join(out_root, "finished_runs"))
-    reqs.unpersist()
+    RN.record_runs(hits.select("batch_id").distinct(), os.path.join(out_root, "finished_runs"))
+    hits.unpersist()
     return J.read_partials(spark, out_root, "cache_hits")
 
 

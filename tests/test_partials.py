@@ -1,4 +1,4 @@
-"""Per-run folders, their merging by day, and runs written again.  All rows are
+"""Per-run folders, their merging by day, and runs written again.  Rows given here are
 made up."""
 
 from __future__ import annotations
@@ -8,8 +8,11 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cdnpulse.operators import reports
+from cdnpulse.plans import catalog, jobs
 from cdnpulse.sinks import partials
 
 SCHEMA = "batch_id string, day date, domain string, hits bigint"
@@ -109,3 +112,18 @@ def test_rows_without_day_or_run_are_kept_and_replaced_too(spark, tmp_path):
         partials.write_partial(spark.createDataFrame(again, SCHEMA), str(tmp_path), small_runs=small_runs)
         found = partials.read_partial(spark, str(tmp_path), StructType.fromDDL(SCHEMA))
         assert collections.Counter(map(tuple, found.collect())) == want
+
+
+def test_report_written_twice_is_computed_once(spark, sf_small, monkeypatch):
+    kept, write = [], partials.write_partial
+
+    def noting(rows, *args, **options):
+        kept.append(rows.storageLevel.useMemory)
+        write(rows, *args, **options)
+
+    monkeypatch.setattr(jobs.P, "write_partial", noting)
+    found = catalog.write_partials(spark, sf_small)
+    assert kept == [True, True]
+    requests = catalog.requests(spark, sf_small).withColumn("batch_id", F.col("file_name"))
+    want = reports.compute(reports.REPORTS["cache_hits"], requests, extra_keys=("batch_id",))
+    assert sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
