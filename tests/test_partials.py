@@ -103,6 +103,17 @@ def test_day_is_read_from_few_files_however_many_runs_it_has(spark, tmp_path):
     assert len(partials.read_partial(spark, str(tmp_path), StructType.fromDDL(SCHEMA), [D2]).inputFiles()) < 10
 
 
+def test_only_runs_that_join_older_ones_are_kept_in_memory(spark, tmp_path, monkeypatch):
+    table = tmp_path / "hits"
+    kept, persist = [], type(spark.range(0)).persist
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows, *level: kept.append(rows) or persist(rows, *level))
+    many = [(f"s{k}", day, "a.test", k) for k in (1, 2, 2) for day in (D1, D2)]
+    partials.write_partial(spark.createDataFrame(many, SCHEMA), str(table), small_runs=True)
+    assert not kept and _read(spark, table) == sorted(many)
+    partials.write_partial(spark.createDataFrame([("s1", D1, "a.test", 9)] * 2, SCHEMA), str(table), small_runs=True)
+    assert len(kept) == 1 and _read(spark, table) == sorted([*many[1:], *[("s1", D1, "a.test", 9)] * 2])
+
+
 def test_rows_without_day_or_run_are_kept_and_replaced_too(spark, tmp_path):
     rows = [(run, day, "a.test", 1) for run in ("b1", "b2", "b3") for day in (D1, None)] + [(None, D1, "a.test", 1)]
     partials.write_partial(spark.createDataFrame(rows, SCHEMA), str(tmp_path), small_runs=True)
